@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from tidemark.functions import text as tx
 from tidemark.functions.columns import safe_div
 from tidemark.functions.stemmer import stem
+from tidemark.session import ship_package
 
 MISSING_TEXT = "text na"
 SUBJECT, BODY = "subject", "body"
@@ -51,6 +52,7 @@ def stem_token_lists(df: DataFrame, keys: Sequence[str], tokens: str, out: str)
     are put back in position order. A document with no tokens gets an
     empty list.
     """
+    ship_package(df.sparkSession)
     keys = list(keys)
     exploded = df.select(*keys, F.posexplode_outer(tokens).alias("__pos", "__tok"))
     vocab = exploded.where(F.col("__tok").isNotNull()).select("__tok").distinct()

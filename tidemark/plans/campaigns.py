@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import text as tx
 from tidemark.operators import text as ops
-from tidemark.session import job_dir
+from tidemark.session import job_dir, ship_package
 from tidemark.sources.csv import read_csv, write_csv
 from tidemark.sources.tables import CAMPAIGNS, read_table
 
@@ -91,6 +91,7 @@ def tfidf_vectors(weights: DataFrame, field: str, name: str) -> DataFrame:
     Terms map to ``HASH_DIM`` slots by a hash, so no global vocabulary index
     is needed; the vector is built once per campaign, not per send.
     """
+    ship_package(weights.sparkSession)
     idx = F.pmod(F.xxhash64("term"), F.lit(HASH_DIM)).cast("int")
     grouped = weights.where(F.col("field") == field).groupBy("campaign_id").agg(
         F.collect_list(idx).alias("__i"), F.collect_list("weight").alias("__v")

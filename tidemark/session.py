@@ -65,3 +65,38 @@ def run_id() -> str:
 def job_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/tidemark/{job}/{run_id()}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``tidemark`` importable on Python workers, once per application.
+
+    Grouped pandas jobs and vectorised UDFs run library code on the
+    executors. The package is zipped into the shared folder and added with
+    ``addPyFile``, which every executor fetches, including ones that join
+    after a loss.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_dir(spark)}/tidemark/package-{run_id()}.zip"
+    if target.startswith("file:"):
+        target = target[len("file:"):]
+    if "://" in target:
+        target = os.path.join(tempfile.mkdtemp(prefix="tidemark-pkg-"), "tidemark.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("tidemark", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
