@@ -10,6 +10,8 @@ products and reports accuracy over the test weeks.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from tidemark.session import job_dir
 from tidemark.sources.publish import publish, read_published
 from tidemark.sources.tables import read_table
 
+LOG = logging.getLogger("tidemark")
 KEY = "Product_Key"
 BASELINE_COLUMNS = ["Product_Key", "Date", "ds", "Sales", "yhat_final", "yhat_lower", "yhat_upper", "trend", "yearly"]
 PANEL_FEATURES = [
@@ -131,7 +134,7 @@ def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final forecast per product and test week, published and read back."""
     out = job_dir(spark, "demand_forecast")
     folder, acc = demand_forecast_job(spark, base_dir, out)
-    print(f"forecast accuracy over test weeks: {acc}")
+    LOG.info("forecast accuracy over test weeks: %s", acc)
     return read_published(spark, out)
 
 
