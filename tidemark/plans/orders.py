@@ -343,11 +343,12 @@ def orders_ingest_job(spark: SparkSession, base_dir: str, output: str, quarantin
     """Validate raw orders, quarantine bad rows with a reason, publish clean rows.
 
     Clean rows are de-duplicated, keep their nine columns unchanged and gain
-    ``rating_value`` and ``total_time``. The raw rows are checkpointed once so
-    that both outputs come from the same read.
+    ``rating_value`` and ``total_time``. The checks are deterministic, so the
+    two outputs come from two filtered scans of the export, which costs less
+    than materialising the checked rows in between.
     """
     raw = spark.read.schema(FOOD_ORDERS).parquet(f"{base_dir.rstrip('/')}/food_orders.parquet")
-    checked = raw.withColumn("reason", _reason()).checkpoint()
+    checked = raw.withColumn("reason", _reason())
     publish(checked.where(F.col("reason").isNotNull()), quarantine)
     good = checked.where(F.col("reason").isNull()).drop("reason").distinct()
     clean = good.select(

@@ -47,10 +47,14 @@ SEND_COLUMNS = ["id", "user_id", "campaign_id", "send_ts", "is_open", "is_click"
 
 
 def sends_ingest_job(spark: SparkSession, base_dir: str, output: str, quarantine: str) -> str:
-    """Parse send times of both tables, quarantine unparseable rows, publish one send table."""
+    """Parse send times of both tables, quarantine unparseable rows, publish one send table.
+
+    Parsing is deterministic, so the quarantine and the send table are two
+    filtered scans of the same inputs.
+    """
     raw = all_sends(spark, base_dir).withColumn("send_ts", parse_send_time("send_date"))
     bad = F.col("send_date").isNotNull() & F.col("send_ts").isNull()
-    checked = raw.withColumn("reason", F.when(bad, F.lit("send_date fits no known format"))).checkpoint()
+    checked = raw.withColumn("reason", F.when(bad, F.lit("send_date fits no known format")))
     publish(checked.where(F.col("reason").isNotNull()).drop("send_ts"), quarantine)
     return publish(checked.where(F.col("reason").isNull()).select(*SEND_COLUMNS), output)
 
