@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import col_
@@ -102,11 +102,30 @@ def drop_digits(tokens: Column) -> Column:
 
 
 def drop_stop_words(tokens: Column, stop_words: Sequence[str]) -> Column:
-    """Remove stop words; an empty token never matches one."""
+    """Remove stop words; an empty token never matches one.
+
+    Fine for short lists; for a full stop-word list over long texts use
+    ``remove_stop_words``, which looks tokens up in a hash set on the JVM.
+    """
     listed = F.array(*[F.lit(w) for w in stop_words])
     return F.filter(tokens, lambda x: (F.length(x) == 0) | ~F.array_contains(listed, x))
 
 
+def remove_stop_words(df: DataFrame, column: str, stop_words: Sequence[str], out: str | None = None) -> DataFrame:
+    """Drop stop words from an array column, keeping order and repeats.
+
+    Uses MLlib's ``StopWordsRemover`` (a hash-set lookup per token, on the
+    JVM), case-sensitive, so tokens must already be in the list's case.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    target = out or column
+    tmp = f"__{column}_kept"
+    remover = StopWordsRemover(inputCol=column, outputCol=tmp, stopWords=list(stop_words), caseSensitive=True)
+    kept = remover.transform(df)
+    return kept.drop(column).withColumnRenamed(tmp, target) if target == column else kept.withColumnRenamed(tmp, target)
+
+
 def literal_count(text: Column | str, literal: str) -> Column:
     """Non-overlapping occurrences of ``literal`` (case-sensitive)."""
     t = col_(text)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.booster import BoostSettings, boost
+from tidemark.functions.booster import BoostSettings, boost_many
 from tidemark.functions.forecaster import ForecastSettings, fit_predict
 from tidemark.session import ship_package
 
@@ -90,8 +90,9 @@ def _boost_group(features: Sequence[str], stages_col: str | None, seed: int):
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         p = pdf.iloc[0]
+        etas = [float(e) for e in p["etas"]] if "etas" in pdf.columns else [float(p["eta"])]
         settings = BoostSettings(
-            eta=float(p["eta"]), rounds=int(p["rounds"]), max_depth=int(p["max_depth"]),
+            eta=etas[0], rounds=int(p["rounds"]), max_depth=int(p["max_depth"]),
             subsample=float(p["subsample"]), colsample=float(p["colsample_bytree"]), seed=seed,
         )
         train = pdf[pdf["__train"] & pdf["Sales"].notna()]
@@ -99,18 +100,19 @@ def _boost_group(features: Sequence[str], stages_col: str | None, seed: int):
         if len(train) == 0 or len(score) == 0:
             return pd.DataFrame({KEY: [], "Date": [], "eta": [], "rounds": [], "tag": [], "prediction": []})
         stages = sorted({int(v) for v in p[stages_col]}) if stages_col else [settings.rounds]
-        preds = boost(
+        preds = boost_many(
             train[feats].to_numpy(dtype=float), train["Sales"].to_numpy(dtype=float),
-            score[feats].to_numpy(dtype=float), settings, stages,
+            score[feats].to_numpy(dtype=float), etas, settings, stages,
         )
         frames = [
             pd.DataFrame(
                 {
-                    KEY: score[KEY].to_numpy(), "Date": score["Date"].to_numpy(), "eta": settings.eta,
-                    "rounds": r, "tag": int(p["tag"]), "prediction": v,
+                    KEY: score[KEY].to_numpy(), "Date": score["Date"].to_numpy(), "eta": eta,
+                    "rounds": r, "tag": int(p["tag"]), "prediction": v[i],
                 }
             )
             for r, v in preds.items()
+            for i, eta in enumerate(etas)
         ]
         return pd.concat(frames, ignore_index=True)
 
@@ -132,7 +134,8 @@ def boost_groups(
 
     ``rows`` holds Product_Key, Date, Sales, the features, boolean
     ``__train`` and ``__score`` columns and an int ``tag`` (for instance a
-    held-out fold). ``params`` holds Product_Key with eta, rounds, max_depth,
+    held-out fold). ``params`` holds Product_Key with eta (or an ``etas``
+    array, boosted together with shared sampling), rounds, max_depth,
     subsample and colsample_bytree (one row per setting to try); joining it
     trains only keyed products. Each group trains on its ``__train`` rows with
     known Sales and predicts its ``__score`` rows after each round count in

@@ -37,11 +37,11 @@ def stem_tokens(tokens: pd.Series) -> pd.Series:
     return tokens.map(stem)
 
 
-def prepared_tokens(text: Column, stop_words: Sequence[str]) -> Column:
-    """Markup stripped, word runs lower-cased, greetings, digits and stop words removed."""
+def prepared_tokens(text: Column) -> Column:
+    """Markup stripped, word runs lower-cased, greetings and digits removed."""
     t = tx.word_tokens(tx.strip_html(F.coalesce(text, F.lit(MISSING_TEXT))))
     t = tx.drop_words(tx.lower_all(t), tx.GREETING_WORDS)
-    return tx.drop_stop_words(tx.drop_digits(t), stop_words)
+    return tx.drop_digits(t)
 
 
 def stem_token_lists(df: DataFrame, keys: Sequence[str], tokens: str, out: str) -> DataFrame:
@@ -74,7 +74,8 @@ def clean_texts(campaigns: DataFrame, stop_words: Sequence[str]) -> DataFrame:
                 F.struct(F.lit(BODY).alias("field"), F.col("email_body").alias("text")),
             )
         ),
-    ).select("campaign_id", "field", prepared_tokens(F.col("text"), stop_words).alias("tokens"))
+    ).select("campaign_id", "field", prepared_tokens(F.col("text")).alias("tokens"))
+    long = tx.remove_stop_words(long, "tokens", stop_words)
     stemmed = stem_token_lists(long, ["campaign_id", "field"], "tokens", "stems")
     joined = stemmed.select("campaign_id", "field", F.array_join("stems", " ").alias("clean"))
     return joined.groupBy("campaign_id").agg(

@@ -61,9 +61,9 @@ def tfidf_long(cleaned: DataFrame, stop_words, train_last: int = TRAIN_LAST, tes
     parts = []
     for field, column, n_max in (("subject", "clean_subject", SUBJECT_NGRAMS), ("body", "clean_email", BODY_NGRAMS)):
         docs = cleaned.where(F.col("campaign_id") <= test_last).select(
-            "campaign_id",
-            tx.drop_stop_words(tx.word_tokens(column, tx.WORD_RUN_2), stop_words).alias("tokens"),
+            "campaign_id", tx.word_tokens(column, tx.WORD_RUN_2).alias("tokens")
         )
+        docs = tx.remove_stop_words(docs, "tokens", stop_words)
         weights = ops.tfidf(docs, ["campaign_id"], "tokens", F.col("campaign_id") <= train_last, max_df=0.95, n_max=n_max)
         parts.append(weights.withColumn("field", F.lit(field)))
     out = parts[0].unionByName(parts[1])

@@ -39,6 +39,7 @@ GRID_ROUNDS = (
     10, 15, 20, 25, 30, 35, 40, 45, 50, 60, 100, 200, 250, 300, 350, 400, 450, 500,
     600, 700, 800, 900, 1000, 1500, 2000, 2500,
 )
+ETA_CHUNK = 6
 GRID_SETTINGS = dict(max_depth=6, subsample=0.7, colsample_bytree=0.6)
 CV_RATES = (0.1, 0.2)
 CV_SETTINGS = dict(rounds=2, max_depth=6, subsample=1.0, colsample_bytree=0.6)
@@ -143,14 +144,19 @@ def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test-week absolute error per listed product over the eta × rounds grid.
 
-    One boosting run per (product, eta) records its test predictions after
-    every round count of the grid, so the grid costs one run per rate.
+    Per product, each chunk of ``ETA_CHUNK`` learning rates is one vectorised
+    boosting run (the rates share each round's row and column sample) that
+    records test predictions after every round count of the grid; chunks
+    spread one product's work over several tasks.
     """
     panel = forecast_panel(spark, base_dir)
     products = read_table(spark, base_dir, "model_params").select(KEY)
+    chunks = [list(GRID_ETAS[i:i + ETA_CHUNK]) for i in range(0, len(GRID_ETAS), ETA_CHUNK)]
     grid = products.select(
         KEY,
-        F.explode(F.array(*[F.lit(e) for e in GRID_ETAS])).alias("eta"),
+        F.inline(F.array(*[
+            F.struct(F.lit(i).alias("chunk"), F.array(*[F.lit(e) for e in c]).alias("etas")) for i, c in enumerate(chunks)
+        ])),
         F.lit(max(GRID_ROUNDS)).alias("rounds"),
         F.lit(GRID_SETTINGS["max_depth"]).alias("max_depth"),
         F.lit(GRID_SETTINGS["subsample"]).alias("subsample"),
@@ -160,7 +166,7 @@ def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     test = (F.col("Date") >= demand.TEST_START) & F.col("Sales").isNotNull()
     preds = fops.per_key_boost(
         panel, grid, PANEL_FEATURES, F.col("Date") < demand.TEST_START, test,
-        group_cols=(KEY, "eta"), stages_col="stages",
+        group_cols=(KEY, "chunk"), stages_col="stages",
     )
     actual = panel.where(test).select(KEY, "Date", "Sales")
     err = preds.join(actual, [KEY, "Date"]).groupBy(KEY, "eta", "rounds").agg(
