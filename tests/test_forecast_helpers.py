@@ -52,3 +52,20 @@ def test_forecaster_recovers_trend_and_season():
 def test_forecaster_short_series_gets_mean():
     out = fit_predict(np.array([16000]), np.array([7.0]), np.array([16000, 16007]), ForecastSettings())
     assert np.allclose(out["yhat"], 7.0) and np.allclose(out["yearly"], 0.0)
+
+
+def test_batched_rates_equal_single_runs():
+    from dataclasses import replace
+
+    from tidemark.functions.booster import boost_many
+
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(80, 6))
+    x[rng.random((80, 6)) < 0.05] = np.nan
+    y = np.nan_to_num(x[:, 0]) * 2 + rng.normal(scale=0.1, size=80)
+    s = BoostSettings(rounds=40, max_depth=4, subsample=0.7, colsample=0.5, seed=4)
+    etas = [0.01, 0.1, 0.3]
+    many = boost_many(x[:60], y[:60], x[60:], etas, s, [5, 40])
+    for i, eta in enumerate(etas):
+        single = boost(x[:60], y[:60], x[60:], replace(s, eta=eta), [5, 40])
+        assert np.allclose(many[5][i], single[5]) and np.allclose(many[40][i], single[40])

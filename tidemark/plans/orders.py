@@ -27,15 +27,16 @@ _COMMISSION = (
 _RATING = r"try_cast(regexp_extract(rating, '^\s*([0-9]+)\s*$', 1) AS INTEGER)"
 
 
-def orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_distinct(spark, base_dir, "food_orders")
+def orders(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Distinct orders; with ``columns``, only those (and the order id) are read."""
+    return read_distinct(spark, base_dir, "food_orders", list(columns) if columns else None)
 
 
 # ---------------------------------------------------------------- company totals
 
 def net_commission(spark: SparkSession, base_dir: str) -> DataFrame:
     """Company-wide order count, total cost and net commission."""
-    return ops.net_commission(orders(spark, base_dir))
+    return ops.net_commission(orders(spark, base_dir, "cost_of_the_order"))
 
 
 NET_COMMISSION_SQL = f"""{_DEDUP}
@@ -46,7 +47,7 @@ FROM o"""
 
 def order_share_thresholds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of orders over 20 in cost and over 60 minutes in total time."""
-    return ops.share_thresholds(orders(spark, base_dir))
+    return ops.share_thresholds(orders(spark, base_dir, "cost_of_the_order", "food_preparation_time", "delivery_time"))
 
 
 ORDER_SHARE_THRESHOLDS_SQL = f"""{_DEDUP}
@@ -60,7 +61,7 @@ FROM o"""
 
 def delivery_time_by_day_type(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean delivery time on weekdays and at weekends."""
-    return ops.delivery_time_by_day_type(orders(spark, base_dir))
+    return ops.delivery_time_by_day_type(orders(spark, base_dir, "day_of_the_week", "delivery_time"))
 
 
 DELIVERY_TIME_BY_DAY_TYPE_SQL = f"""{_DEDUP}
@@ -74,7 +75,7 @@ FROM o GROUP BY day_of_the_week"""
 
 def promo_offer_restaurants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restaurants with more than 50 ratings and a mean rating above 4."""
-    return ops.promo_offer_restaurants(orders(spark, base_dir))
+    return ops.promo_offer_restaurants(orders(spark, base_dir, "restaurant_name", "rating"))
 
 
 PROMO_OFFER_RESTAURANTS_SQL = f"""{_DEDUP}
@@ -85,7 +86,7 @@ HAVING count({_RATING}) > 50 AND avg({_RATING}) > 4"""
 
 def top_restaurants_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The five restaurants with the most orders."""
-    return ops.top_restaurants_by_orders(orders(spark, base_dir))
+    return ops.top_restaurants_by_orders(orders(spark, base_dir, "restaurant_name"))
 
 
 TOP_RESTAURANTS_BY_ORDERS_SQL = f"""{_DEDUP}
@@ -97,7 +98,7 @@ ORDER BY rank LIMIT 5"""
 
 def top_customers_by_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most frequent customers."""
-    return ops.top_customers_by_orders(orders(spark, base_dir))
+    return ops.top_customers_by_orders(orders(spark, base_dir, "customer_id"))
 
 
 TOP_CUSTOMERS_BY_ORDERS_SQL = f"""{_DEDUP}
@@ -109,7 +110,7 @@ ORDER BY rank LIMIT 3"""
 
 def weekend_top_cuisine(spark: SparkSession, base_dir: str) -> DataFrame:
     """The most ordered cuisine at weekends."""
-    return ops.segment_mode(orders(spark, base_dir))
+    return ops.segment_mode(orders(spark, base_dir, "day_of_the_week", "cuisine_type"))
 
 
 WEEKEND_TOP_CUISINE_SQL = f"""{_DEDUP}
@@ -120,7 +121,7 @@ GROUP BY cuisine_type ORDER BY orders DESC, cuisine_type LIMIT 1"""
 
 def top_restaurants_by_cost(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fourteen restaurants with the highest total order cost."""
-    return ops.top_restaurants_by_cost(orders(spark, base_dir))
+    return ops.top_restaurants_by_cost(orders(spark, base_dir, "restaurant_name", "cost_of_the_order"))
 
 
 TOP_RESTAURANTS_BY_COST_SQL = f"""{_DEDUP}
@@ -148,7 +149,7 @@ FROM o GROUP BY cuisine_type, day_of_the_week"""
 
 def describe_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary statistics of cost, preparation time and delivery time."""
-    return profile.describe_numeric(orders(spark, base_dir), ops.NUMERIC_ORDER_COLUMNS)
+    return profile.describe_numeric(orders(spark, base_dir, *ops.NUMERIC_ORDER_COLUMNS), ops.NUMERIC_ORDER_COLUMNS)
 
 
 def _describe_one(c: str) -> str:
@@ -175,7 +176,7 @@ DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
 
 def value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Frequency table of the categorical order columns."""
-    return profile.value_counts(orders(spark, base_dir), ops.CATEGORICAL_ORDER_COLUMNS)
+    return profile.value_counts(orders(spark, base_dir, *ops.CATEGORICAL_ORDER_COLUMNS), ops.CATEGORICAL_ORDER_COLUMNS)
 
 
 VALUE_COUNTS_SQL = _DEDUP + "\n" + "\nUNION ALL\n".join(
@@ -187,7 +188,7 @@ VALUE_COUNTS_SQL = _DEDUP + "\n" + "\nUNION ALL\n".join(
 
 def cuisine_cost_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Median and quartiles of order cost per cuisine."""
-    return profile.grouped_quartiles(orders(spark, base_dir), "cuisine_type", "cost_of_the_order")
+    return profile.grouped_quartiles(orders(spark, base_dir, "cuisine_type", "cost_of_the_order"), "cuisine_type", "cost_of_the_order")
 
 
 CUISINE_COST_QUANTILES_SQL = f"""{_DEDUP}
@@ -205,7 +206,7 @@ def approx_cost_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pearson correlations of cost, times and numeric rating."""
-    df = orders(spark, base_dir).withColumn("rating", whole_number("rating"))
+    df = orders(spark, base_dir, *ops.NUMERIC_ORDER_COLUMNS, "rating").withColumn("rating", whole_number("rating"))
     return profile.correlation_matrix(df, [*ops.NUMERIC_ORDER_COLUMNS, "rating"])
 
 
@@ -229,7 +230,7 @@ ORDER_CORRELATIONS_SQL = (
 
 def order_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Twenty equal-width bins per numeric order column."""
-    return profile.histograms(orders(spark, base_dir), ops.NUMERIC_ORDER_COLUMNS, bins=20)
+    return profile.histograms(orders(spark, base_dir, *ops.NUMERIC_ORDER_COLUMNS), ops.NUMERIC_ORDER_COLUMNS, bins=20)
 
 
 ORDER_HISTOGRAMS_SQL = (
@@ -255,7 +256,7 @@ FROM g LEFT JOIN c ON g.column_name = c.column_name AND g.bin = c.bin"""
 
 def order_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Box-plot statistics of order cost per cuisine and overall."""
-    return profile.box_stats(orders(spark, base_dir), "cuisine_type", "cost_of_the_order")
+    return profile.box_stats(orders(spark, base_dir, "cuisine_type", "cost_of_the_order"), "cuisine_type", "cost_of_the_order")
 
 
 ORDER_BOX_STATS_SQL = f"""{_DEDUP},
@@ -274,7 +275,7 @@ GROUP BY q.g, q.overall, n, q1, median, q3"""
 
 def rating_mean_interval(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean times and cost per rating value with a 95% normal interval."""
-    return profile.group_mean_interval(orders(spark, base_dir), "rating", ops.NUMERIC_ORDER_COLUMNS)
+    return profile.group_mean_interval(orders(spark, base_dir, "rating", *ops.NUMERIC_ORDER_COLUMNS), "rating", ops.NUMERIC_ORDER_COLUMNS)
 
 
 RATING_MEAN_INTERVAL_SQL = _DEDUP + "\n" + "\nUNION ALL\n".join(

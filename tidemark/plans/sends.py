@@ -26,12 +26,14 @@ _BOTH = (
 )
 
 
-def train_sends(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_distinct(spark, base_dir, "email_sends")
+def train_sends(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Distinct labelled sends; with ``columns``, only those (and the id) are read."""
+    return read_distinct(spark, base_dir, "email_sends", list(columns) if columns else None)
 
 
-def test_sends(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_distinct(spark, base_dir, "email_sends_test")
+def test_sends(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Distinct unlabelled sends; with ``columns``, only those (and the id) are read."""
+    return read_distinct(spark, base_dir, "email_sends_test", list(columns) if columns else None)
 
 
 def all_sends(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ SELECT id, hour_var, month_var, office_hours, day_of_week,
 
 def user_funnel_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-user open, click and click-among-opens rates."""
-    return ops.user_funnel_rates(train_sends(spark, base_dir))
+    return ops.user_funnel_rates(train_sends(spark, base_dir, "user_id", "is_open", "is_click"))
 
 
 _RATES = """sends::BIGINT AS sends, opens::BIGINT AS opens, clicks::BIGINT AS clicks,
@@ -114,7 +116,9 @@ SELECT user_id, {_RATES} FROM g"""
 
 def channel_funnel_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three rates per communication type."""
-    return ops.channel_funnel_rates(train_sends(spark, base_dir), read_table(spark, base_dir, "campaigns"))
+    return ops.channel_funnel_rates(
+        train_sends(spark, base_dir, "campaign_id", "is_open", "is_click"), read_table(spark, base_dir, "campaigns")
+    )
 
 
 CHANNEL_FUNNEL_RATES_SQL = f"""{_TRAIN},
@@ -124,7 +128,7 @@ SELECT communication_type, {_RATES} FROM g"""
 
 def weekday_click_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Click rate per weekday of sending."""
-    return ops.weekday_click_rate(ops.with_send_ts(train_sends(spark, base_dir)))
+    return ops.weekday_click_rate(ops.with_send_ts(train_sends(spark, base_dir, "send_date", "is_click")))
 
 
 WEEKDAY_CLICK_RATE_SQL = f"""{_TRAIN},
@@ -136,8 +140,8 @@ FROM p WHERE ts IS NOT NULL GROUP BY 1"""
 
 def cold_start_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unlabelled sends with their user's rates, unseen users filled with the mean."""
-    rates = ops.user_funnel_rates(train_sends(spark, base_dir))
-    return ops.cold_start_rates(test_sends(spark, base_dir), rates)
+    rates = ops.user_funnel_rates(train_sends(spark, base_dir, "user_id", "is_open", "is_click"))
+    return ops.cold_start_rates(test_sends(spark, base_dir, "user_id"), rates)
 
 
 COLD_START_RATES_SQL = f"""{_BOTH},
@@ -153,7 +157,7 @@ FROM t LEFT JOIN r ON t.user_id = r.user_id CROSS JOIN m"""
 
 def user_rates_oof(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per labelled send, its user's rates over the other four folds."""
-    return ops.other_fold_rates(train_sends(spark, base_dir), k=5)
+    return ops.other_fold_rates(train_sends(spark, base_dir, "user_id", "is_open", "is_click"), k=5)
 
 
 _H = "('0x' || substr(md5('fold:' || id), 1, 8))::BIGINT"
@@ -172,14 +176,14 @@ FROM o"""
 
 def campaign_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign: type, audience, opens, clicks, rates and unlabelled volume."""
-    tr = train_sends(spark, base_dir).groupBy("campaign_id").agg(
+    tr = train_sends(spark, base_dir, "user_id", "campaign_id", "is_open", "is_click").groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("sends"),
         F.count_distinct("user_id").alias("users"),
         F.coalesce(F.sum("is_open"), F.lit(0)).cast("bigint").alias("opens"),
         F.coalesce(F.sum("is_click"), F.lit(0)).cast("bigint").alias("clicks"),
         F.count("is_open").alias("__opened_rows"),
     )
-    te = test_sends(spark, base_dir).groupBy("campaign_id").agg(
+    te = test_sends(spark, base_dir, "user_id", "campaign_id").groupBy("campaign_id").agg(
         F.count(F.lit(1)).alias("test_sends"), F.count_distinct("user_id").alias("test_users")
     )
     camp = read_table(spark, base_dir, "campaigns").select("campaign_id", "communication_type")
@@ -213,7 +217,7 @@ FROM k LEFT JOIN campaigns c USING (campaign_id) LEFT JOIN a USING (campaign_id)
 
 def month_holdout_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Months 1 to 10 train and 11 to 12 hold out, for labelled sends with a time."""
-    timed = ops.with_send_ts(train_sends(spark, base_dir)).where(F.col("send_ts").isNotNull())
+    timed = ops.with_send_ts(train_sends(spark, base_dir, "send_date")).where(F.col("send_ts").isNotNull())
     month = F.month("send_ts").cast("int")
     return timed.select(
         "id", month.alias("month_var"), F.when(month <= 10, F.lit("train")).otherwise(F.lit("holdout")).alias("split")

@@ -80,11 +80,28 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
-def read_distinct(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+# Columns that identify a row: rows equal in these columns are copies of each other.
+ROW_KEYS: dict[str, tuple[str, ...]] = {
+    "food_orders": ("order_id",),
+    "email_sends": ("id",),
+    "email_sends_test": ("id",),
+    "weekly_sales": ("Product_Key", "Date"),
+    "promotions": ("Product_Key", "Date"),
+}
+
+
+def read_distinct(spark: SparkSession, base_dir: str, name: str, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
     """Read a table and keep each exactly repeated row once.
 
-    The de-duplication hashes whole rows, so a hot key (a chain, a shared
-    mailbox) does not concentrate rows in one task; later aggregates on that
-    key combine partially before their own shuffle.
+    With ``columns``, only the row key and those columns are read: rows equal
+    in the key are copies, so de-duplicating the narrower rows gives one row
+    per original row, and the Parquet scan reads fewer columns. The
+    de-duplication hashes whole (narrow) rows, so a hot key (a chain, a
+    shared mailbox) does not concentrate rows in one task; later aggregates
+    on that key combine partially before their own shuffle.
     """
-    return read_table(spark, base_dir, name).distinct()
+    df = read_table(spark, base_dir, name)
+    if columns is not None and name in ROW_KEYS:
+        keep = list(dict.fromkeys([*ROW_KEYS[name], *columns]))
+        df = df.select(*keep)
+    return df.distinct()
