@@ -133,3 +133,23 @@ def test_repartition_does_not_change_report(spark, sf001):
     for a, b in zip(base, again):
         assert a.restaurant_name == b.restaurant_name and a.orders == b.orders
         assert abs(a.total_cost - b.total_cost) < 1e-6
+
+
+def test_ingest_quarantines_bad_rows(spark, odd):
+    import tempfile
+
+    work = tempfile.mkdtemp(prefix="ingest-")
+    plans.orders_ingest_job(spark, odd, f"{work}/clean", f"{work}/quarantine")
+    from tidemark.sources.publish import read_published
+
+    bad = read_published(spark, f"{work}/quarantine")
+    clean = read_published(spark, f"{work}/clean")
+    want_bad = duck(odd).sql(
+        "SELECT count(*) FROM food_orders WHERE restaurant_name IS NULL OR trim(restaurant_name) = '' "
+        "OR cost_of_the_order IS NULL OR NOT cost_of_the_order > 0 "
+        "OR day_of_the_week IS NULL OR day_of_the_week NOT IN ('Weekday', 'Weekend') "
+        "OR rating IS NULL OR NOT regexp_matches(rating, '^\\s*(Not given|[1-5])\\s*$')"
+    ).fetchall()[0][0]
+    assert bad.count() == want_bad
+    assert bad.where(F.col("reason").isNull()).count() == 0
+    assert clean.count() == clean.select("order_id").distinct().count()

@@ -95,3 +95,17 @@ def test_column_check(spark, sf001):
     assert rows[("sends", "is_open")].in_test is False and rows[("sends", "is_open")].same_type is False
     assert rows[("sends", "id")].same_type is True
     assert rows[("employees", "is_promoted")].in_train is True
+
+
+def test_ingest_quarantines_unparseable_times(spark, odd):
+    import tempfile
+
+    from tidemark.sources.publish import read_published
+
+    work = tempfile.mkdtemp(prefix="ingest-")
+    plans.sends_ingest_job(spark, odd, f"{work}/sends", f"{work}/quarantine")
+    bad = read_published(spark, f"{work}/quarantine")
+    assert bad.where(F.col("send_date").isNull()).count() == 0
+    assert bad.where(parse_send_time("send_date").isNotNull()).count() == 0
+    sends = read_published(spark, f"{work}/sends")
+    assert sends.count() == sends.select("id").distinct().count()
