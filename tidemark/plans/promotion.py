@@ -9,6 +9,8 @@ every other column is categorical, indexed on the training rows.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,6 +26,7 @@ from tidemark.session import job_dir
 from tidemark.sources.csv import read_csv, write_csv
 from tidemark.sources.tables import read_table
 
+LOG = logging.getLogger("tidemark")
 ID, LABEL = "employee_id", "is_promoted"
 NUMERIC = ("age", "length_of_service", "avg_training_score")
 CATEGORICAL = (
@@ -90,6 +93,8 @@ def promotion_labels_job(spark: SparkSession, base_dir: str, output: str) -> tup
     """Train, report hold-out AUC and F1, and write (employee_id, is_promoted) as CSV."""
     fitted = fit(spark, base_dir)
     metrics = holdout_metrics(spark, fitted)
+    for r in metrics.collect():
+        LOG.info("promotion %s: threshold %s, AUC %s, F1 %s", r.holdout, r.threshold, r.auc, r.f1)
     labels = fitted.unlabelled.select(ID, mdl.threshold_label("prob", EXPORT_THRESHOLD).alias(LABEL))
     return write_csv(labels, output), metrics
 
