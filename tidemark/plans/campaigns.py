@@ -7,19 +7,17 @@ up to ``TEST_LAST``, are scored.
 
 from __future__ import annotations
 
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import text as tx
 from tidemark.operators import text as ops
-from tidemark.session import job_dir, ship_package
+from tidemark.session import job_dir
 from tidemark.sources.csv import read_csv, write_csv
 from tidemark.sources.tables import CAMPAIGNS, read_table
 
 TRAIN_LAST, TEST_LAST = 54, 80
 SUBJECT_NGRAMS, BODY_NGRAMS = 3, 1
-HASH_DIM = 1 << 18
 
 
 def campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,27 +74,16 @@ def campaign_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     return tfidf_long(clean_text(spark, base_dir, stop), stop)
 
 
-@F.udf(VectorUDT())
-def _sparse(indices, values):
-    pairs = {}
-    for i, v in zip(indices or [], values or []):
-        pairs[int(i)] = pairs.get(int(i), 0.0) + float(v)
-    keys = sorted(pairs)
-    return SparseVector(HASH_DIM, keys, [pairs[k] for k in keys])
+def tfidf_maps(weights: DataFrame, field: str, name: str) -> DataFrame:
+    """One term → weight map per campaign from long TF-IDF weights of one field.
 
-
-def tfidf_vectors(weights: DataFrame, field: str, name: str) -> DataFrame:
-    """One hashed sparse vector per campaign from long TF-IDF weights of one field.
-
-    Terms map to ``HASH_DIM`` slots by a hash, so no global vocabulary index
-    is needed; the vector is built once per campaign, not per send.
+    A map keeps the row sparse and readable; it is built once per campaign,
+    not per send, and a campaign's terms are bounded by its text.
     """
-    ship_package(weights.sparkSession)
-    idx = F.pmod(F.xxhash64("term"), F.lit(HASH_DIM)).cast("int")
     grouped = weights.where(F.col("field") == field).groupBy("campaign_id").agg(
-        F.collect_list(idx).alias("__i"), F.collect_list("weight").alias("__v")
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("term", "weight")))).alias(name)
     )
-    return grouped.select("campaign_id", _sparse("__i", "__v").alias(name))
+    return grouped
 
 
 def campaign_features(spark: SparkSession, base_dir: str, stop_words=None) -> DataFrame:
@@ -104,7 +91,7 @@ def campaign_features(spark: SparkSession, base_dir: str, stop_words=None) -> Da
 
     Carries the split (``train`` up to campaign 54, ``test`` after), one 0/1
     column per communication type seen in training, the subject, body and
-    ratio features, and hashed sparse TF-IDF vectors of subject and body.
+    ratio features, and the TF-IDF weights of subject and body as term → weight maps.
     Open models use the subject columns; click models use all of them.
     """
     stop = stop_words if stop_words is not None else ops.english_stop_words(spark)
@@ -122,8 +109,8 @@ def campaign_features(spark: SparkSession, base_dir: str, stop_words=None) -> Da
         "split", F.when(F.col("campaign_id") <= TRAIN_LAST, "train").otherwise("test")
     )
     weights = tfidf_long(cleaned, stop)
-    vectors = tfidf_vectors(weights, "subject", "subject_tfidf").join(
-        tfidf_vectors(weights, "body", "body_tfidf"), "campaign_id", "full"
+    vectors = tfidf_maps(weights, "subject", "subject_tfidf").join(
+        tfidf_maps(weights, "body", "body_tfidf"), "campaign_id", "full"
     )
     cols = ["campaign_id", "split", "communication_type", *dummies, *ops.SUBJECT_FEATURES, *ops.BODY_FEATURES, *ops.RATIO_FEATURES]
     return feats.select(*cols).join(vectors, "campaign_id", "left")
