@@ -65,6 +65,12 @@ class PromotionFit:
     model: PipelineModel
     labelled: DataFrame
     unlabelled: DataFrame
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached training rows once results are written or collected."""
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
@@ -75,7 +81,7 @@ def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
     model = pipeline().fit(fit_rows)
     scored = mdl.positive_probability(model.transform(labelled), "prob")
     test = mdl.positive_probability(model.transform(prepare(read_table(spark, base_dir, "employees_test"))), "prob")
-    return PromotionFit(model, scored, test)
+    return PromotionFit(model, scored, test, labelled)
 
 
 def holdout_metrics(spark: SparkSession, fitted: PromotionFit) -> DataFrame:
@@ -96,7 +102,9 @@ def promotion_labels_job(spark: SparkSession, base_dir: str, output: str) -> tup
     for r in metrics.collect():
         LOG.info("promotion %s: threshold %s, AUC %s, F1 %s", r.holdout, r.threshold, r.auc, r.f1)
     labels = fitted.unlabelled.select(ID, mdl.threshold_label("prob", EXPORT_THRESHOLD).alias(LABEL))
-    return write_csv(labels, output), metrics
+    folder = write_csv(labels, output)
+    fitted.release()
+    return folder, metrics
 
 
 LABELS_SCHEMA = T.StructType([T.StructField(ID, T.LongType()), T.StructField(LABEL, T.IntegerType())])
@@ -110,11 +118,15 @@ def promotion_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def promotion_holdout_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """AUC and F1 on the evaluation and validation hold-outs."""
-    return holdout_metrics(spark, fit(spark, base_dir))
+    fitted = fit(spark, base_dir)
+    metrics = holdout_metrics(spark, fitted)
+    fitted.release()
+    return metrics
 
 
 def promotion_feature_ranking(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame:
     """Features by importance with cumulative importance: the top ``top`` with positive importance."""
     fitted = fit(spark, base_dir)
+    fitted.release()
     ranked = mdl.feature_importances(spark, fitted.model.stages[-1], feature_names())
     return ranked.where(F.col("importance") > 0).orderBy("rank").limit(top)
