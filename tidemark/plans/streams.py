@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.session import job_dir
-from tidemark.sources.publish import read_published
 from tidemark.streaming import jobs
 
 
@@ -35,7 +34,7 @@ def weekly_sales_stream_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     work = job_dir(spark, "weekly_sales_stream_totals")
     stream = jobs.stream_table(spark, base_dir, jobs.SALES_STREAM_SCHEMA, file_glob="weekly_sales.parquet")
     jobs.run_to_end(jobs.start_weekly_totals(spark, stream, f"{work}/table", f"{work}/progress"))
-    return read_published(spark, f"{work}/table").select(*jobs.TOTAL_COLUMNS)
+    return jobs.read_weekly_totals(spark, f"{work}/table")
 
 
 SENDS_STREAM_DEDUP_SQL = "SELECT DISTINCT * FROM email_sends"

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.sends import funnel_rates
-from tidemark.sources.publish import latest_run, publish, read_published
 from tidemark.sources.tables import EMAIL_SENDS, WEEKLY_SALES
 
 
@@ -59,24 +58,33 @@ def start_sends_dedup(sends: DataFrame, output: str, checkpoint: str):
 
 # ---------------------------------------------------------------- per-user rates
 
-def _upsert_by_key(spark: SparkSession, location: str, key: list[str], columns: list[str]) -> Callable:
-    """A foreachBatch writer that merges a batch's changed rows into a published table.
+BATCH = "batch_id"
 
-    Rows of the batch replace rows with the same key; the merged table is
-    published as a new run, so replaying a batch gives the same table.
+
+def _append_changes(location: str, columns: list[str]) -> Callable:
+    """A foreachBatch writer that appends a batch's changed rows, tagged with the batch id.
+
+    The table is a change log: each micro-batch adds the current values of
+    the keys it changed, so a batch costs in proportion to its changes, not
+    to the table. Replaying a batch after a failure appends the same rows
+    with the same batch id, which readers resolve to the same values.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*columns)
-        try:
-            latest_run(spark, location)
-            current = read_published(spark, location).select(*columns)
-            merged = current.join(changed.select(*key), key, "left_anti").unionByName(changed)
-        except FileNotFoundError:
-            merged = changed
-        publish(merged, location)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*columns).withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(location)
+
+    return append
+
 
-    return merge
+def read_latest(spark: SparkSession, location: str, key: list[str], columns: list[str]) -> DataFrame:
+    """The latest value of every key in a change log written by ``_append_changes``.
+
+    One grouped aggregate picks, per key, the row of the highest batch id.
+    """
+    values = [c for c in columns if c not in key]
+    log = spark.read.parquet(location)
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("__v"))
+    return latest.select(*key, *[F.col(f"__v.{c}").alias(c) for c in values])
 
 
 COUNT_COLUMNS = ["user_id", "sends", "opens", "clicks"]
@@ -86,7 +94,7 @@ def start_user_rates(spark: SparkSession, sends: DataFrame, output: str, checkpo
     """Maintain per-user send, open and click counts over distinct sends.
 
     The counts are a streaming aggregate in update mode: each batch emits the
-    users whose counts changed, merged into the output table by user.
+    users whose counts changed, appended to a change log of counts.
     """
     counts = dedup_sends_stream(sends).groupBy("user_id").agg(
         F.count("is_open").alias("sends"),
@@ -96,14 +104,19 @@ def start_user_rates(spark: SparkSession, sends: DataFrame, output: str, checkpo
     return (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_by_key(spark, output, ["user_id"], COUNT_COLUMNS))
+        .foreachBatch(_append_changes(output, COUNT_COLUMNS))
         .start()
     )
 
 
 def read_user_rates(spark: SparkSession, output: str) -> DataFrame:
     """The maintained counts with their open, click and click-among-opens rates."""
-    return funnel_rates(read_published(spark, output).select(*COUNT_COLUMNS))
+    return funnel_rates(read_latest(spark, output, ["user_id"], COUNT_COLUMNS))
+
+
+def read_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
+    """The maintained per-week totals."""
+    return read_latest(spark, output, ["Date"], TOTAL_COLUMNS)
 
 
 # ---------------------------------------------------------------- weekly sales totals
@@ -126,7 +139,7 @@ def start_weekly_totals(spark: SparkSession, sales: DataFrame, output: str, chec
     return (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_by_key(spark, output, ["Date"], TOTAL_COLUMNS))
+        .foreachBatch(_append_changes(output, TOTAL_COLUMNS))
         .start()
     )
 
