@@ -89,3 +89,18 @@ def test_click_scores_laws(spark, sf001):
     assert scores.count() == test_ids.count() == scores.select("id").distinct().count()
     assert scores.join(train_ids, "id", "left_semi").count() == 0
     assert scores.where((F.col("is_click") < 0) | (F.col("is_click") > 1)).count() == 0
+
+
+@pytest.mark.slow
+def test_streamed_click_scores_equal_batch_scores(spark, sf001):
+    import tempfile
+
+    work = tempfile.mkdtemp(prefix="click-stream-")
+    t, open_models, click_model, names = response.click_scoring_stream_job(spark, sf001, work)
+    streamed = spark.read.schema(response.CLICK_SCHEMA).parquet(f"{work}/scores")
+    sends = spark.read.parquet(f"{sf001}/email_sends_test.parquet").distinct()
+    batch = response.score_unlabelled(t, sends, open_models, click_model, names)
+    both = streamed.withColumnRenamed("is_click", "s").join(batch.withColumnRenamed("is_click", "b"), "id", "full")
+    assert both.where(F.col("s").isNull() | F.col("b").isNull()).count() == 0
+    assert both.agg(F.max(F.abs(F.col("s") - F.col("b")))).first()[0] <= 1e-9
+    assert streamed.count() == streamed.select("id").distinct().count() == sends.select("id").distinct().count()
