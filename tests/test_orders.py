@@ -29,6 +29,7 @@ CASES = [
     (plans.order_histograms, plans.ORDER_HISTOGRAMS_SQL),
     (plans.order_box_stats, plans.ORDER_BOX_STATS_SQL),
     (plans.rating_mean_interval, plans.RATING_MEAN_INTERVAL_SQL),
+    (plans.restaurant_day_ratings, plans.RESTAURANT_DAY_RATINGS_SQL),
     (plans.order_report, plans.ORDER_REPORT_SQL),
     (plans.orders_ingest, plans.ORDERS_INGEST_SQL),
     (profile_plans.table_profile, profile_plans.TABLE_PROFILE_SQL),

@@ -162,3 +162,22 @@ def restaurant_report(orders: DataFrame, min_ratings: int = 50, min_mean: float
             "promo_eligible"
         ),
     )
+
+
+def restaurant_day_ratings(orders: DataFrame) -> DataFrame:
+    """Per restaurant and day type: orders, unrated share and mean whole-number rating.
+
+    Shows restaurants whose ratings, or whose share of unrated orders,
+    differ between weekdays and weekends.
+    """
+    r = whole_number("rating")
+    agg = orders.groupBy("restaurant_name", "day_of_the_week").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count(r).alias("rated_orders"),
+        F.avg(r).alias("mean_rating"),
+        F.count_if(F.col("rating") == "Not given").alias("__unrated"),
+    )
+    return agg.select(
+        "restaurant_name", "day_of_the_week", "orders", "rated_orders", "mean_rating",
+        (100 * safe_div("__unrated", "orders")).alias("unrated_pct"),
+    )

@@ -374,3 +374,15 @@ ORDERS_INGEST_SQL = r"""WITH r AS (SELECT * FROM food_orders
 SELECT DISTINCT *, try_cast(regexp_extract(rating, '^\s*([1-5])\s*$', 1) AS INTEGER) AS rating_value,
        food_preparation_time + delivery_time AS total_time
 FROM r"""
+
+
+def restaurant_day_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per restaurant and day type: volume, unrated share and mean rating."""
+    return ops.restaurant_day_ratings(orders(spark, base_dir, "restaurant_name", "day_of_the_week", "rating"))
+
+
+RESTAURANT_DAY_RATINGS_SQL = f"""{_DEDUP}
+SELECT restaurant_name, day_of_the_week, count(*)::BIGINT AS orders, count({_RATING})::BIGINT AS rated_orders,
+       avg({_RATING}) AS mean_rating,
+       100.0 * count(*) FILTER (WHERE rating = 'Not given') / count(*) AS unrated_pct
+FROM o GROUP BY restaurant_name, day_of_the_week"""
