@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 import pytest
@@ -31,27 +30,31 @@ def test_weekly_totals_stream(spark, request, which):
     assert_same(plans.weekly_sales_stream_totals(spark, base), duck(base), plans.WEEKLY_SALES_STREAM_TOTALS_SQL)
 
 
-def _write_parts(df, folder, parts, start=0):
-    pieces = df.randomSplit([1.0] * parts, seed=7)
-    for i, p in enumerate(pieces):
-        p.coalesce(1).write.parquet(os.path.join(folder, f"stage{start + i}"))
-        inner = os.path.join(folder, f"stage{start + i}")
-        for name in os.listdir(inner):
-            if name.endswith(".parquet"):
-                os.rename(os.path.join(inner, name), os.path.join(folder, f"part-{start + i:03d}.parquet"))
+def _write_parts(df, folder, parts):
+    df.repartition(parts).write.mode("append").parquet(folder)
+
+
+def test_streams_read_tables_of_several_files(spark, sf001):
+    base = tempfile.mkdtemp(prefix="folders-")
+    for name in ("email_sends", "weekly_sales"):
+        _write_parts(spark.read.parquet(f"{sf001}/{name}.parquet"), f"{base}/{name}.parquet", 3)
+    assert_same(plans.sends_stream_dedup(spark, base), duck(sf001), plans.SENDS_STREAM_DEDUP_SQL)
+    assert_same(plans.user_funnel_rates_stream(spark, base), duck(sf001), send_plans.USER_FUNNEL_RATES_SQL)
+    assert_same(plans.weekly_sales_stream_totals(spark, base), duck(sf001), plans.WEEKLY_SALES_STREAM_TOTALS_SQL)
 
 
 def test_restart_neither_loses_nor_repeats(spark, sf001):
     sends = spark.read.parquet(f"{sf001}/email_sends.parquet")
-    feed = tempfile.mkdtemp(prefix="feed-")
+    base = tempfile.mkdtemp(prefix="feed-")
+    feed = f"{base}/email_sends.parquet"
     work = tempfile.mkdtemp(prefix="work-")
     _write_parts(sends, feed, 3)
-    stream = jobs.stream_table(spark, feed, jobs.SEND_STREAM_SCHEMA, file_glob="part-*.parquet")
+    stream = jobs.stream_table(spark, base, "email_sends", jobs.SEND_STREAM_SCHEMA)
     jobs.run_to_end(jobs.start_sends_dedup(stream, f"{work}/table", f"{work}/progress"))
     first = spark.read.parquet(f"{work}/table").count()
     # Redeliver every row again in new files, then restart from the saved progress.
-    _write_parts(sends, feed, 2, start=3)
-    stream = jobs.stream_table(spark, feed, jobs.SEND_STREAM_SCHEMA, file_glob="part-*.parquet")
+    _write_parts(sends, feed, 2)
+    stream = jobs.stream_table(spark, base, "email_sends", jobs.SEND_STREAM_SCHEMA)
     jobs.run_to_end(jobs.start_sends_dedup(stream, f"{work}/table", f"{work}/progress"))
     out = spark.read.parquet(f"{work}/table")
     distinct_ids = sends.select("id").distinct().count()
@@ -61,12 +64,13 @@ def test_restart_neither_loses_nor_repeats(spark, sf001):
 
 def test_user_rates_restart(spark, sf001):
     sends = spark.read.parquet(f"{sf001}/email_sends.parquet")
-    feed = tempfile.mkdtemp(prefix="feed-")
+    base = tempfile.mkdtemp(prefix="feed-")
+    feed = f"{base}/email_sends.parquet"
     work = tempfile.mkdtemp(prefix="work-")
     _write_parts(sends, feed, 2)
-    stream = jobs.stream_table(spark, feed, jobs.SEND_STREAM_SCHEMA, file_glob="part-*.parquet")
+    stream = jobs.stream_table(spark, base, "email_sends", jobs.SEND_STREAM_SCHEMA)
     jobs.run_to_end(jobs.start_user_rates(spark, stream, f"{work}/table", f"{work}/progress"))
-    _write_parts(sends, feed, 2, start=2)
-    stream = jobs.stream_table(spark, feed, jobs.SEND_STREAM_SCHEMA, file_glob="part-*.parquet")
+    _write_parts(sends, feed, 2)
+    stream = jobs.stream_table(spark, base, "email_sends", jobs.SEND_STREAM_SCHEMA)
     jobs.run_to_end(jobs.start_user_rates(spark, stream, f"{work}/table", f"{work}/progress"))
     assert_same(jobs.read_user_rates(spark, f"{work}/table"), duck(sf001), send_plans.USER_FUNNEL_RATES_SQL)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs over send and sales feeds.
 
-Each job reads a folder of Parquet files as a stream, keeps its progress in a
+Each job reads a Parquet table as a stream, keeps its progress in a
 checkpoint folder and writes through an exactly-once sink, so a restart from
 the saved progress neither loses nor repeats rows. Repeated deliveries are
 dropped by a keyed streaming de-duplication whose seen-key state lives in
@@ -21,13 +21,17 @@ from tidemark.sources.tables import EMAIL_SENDS, WEEKLY_SALES
 
 
 def stream_table(
-    spark: SparkSession, folder: str, schema: T.StructType, file_glob: str = "*.parquet", files_per_batch: int | None = 1
+    spark: SparkSession, base_dir: str, name: str, schema: T.StructType, files_per_batch: int | None = 1
 ) -> DataFrame:
-    """A Parquet folder as a stream, with a declared schema, a few files per batch."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """A table as a stream, with a declared schema, a few files per batch.
+
+    The table is one Parquet file or a folder of part files. The braces make
+    the path a pattern, which the stream reader needs to accept a single file.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{base_dir.rstrip('/')}/{name}.{{parquet}}")
 
 
 def run_to_end(query) -> None:
