@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -36,7 +36,7 @@ CATEGORICAL = (
 # Probability thresholds for a positive label: evaluation, validation and export.
 EVALUATION_THRESHOLD, VALIDATION_THRESHOLD, EXPORT_THRESHOLD = 0.26, 0.291, 0.296
 
-GBT_PARAMS = dict(maxIter=60, stepSize=0.1, maxDepth=5, maxBins=64, subsamplingRate=0.8, seed=123, validationTol=0.001)
+GBT_PARAMS = dict(maxIter=60, stepSize=0.1, maxDepth=5, maxBins=64, subsamplingRate=0.8, seed=123)
 
 
 def prepare(df: DataFrame) -> DataFrame:
@@ -50,14 +50,14 @@ def feature_names() -> list[str]:
     return [*NUMERIC, *CATEGORICAL]
 
 
-def pipeline() -> Pipeline:
+def encoders() -> Pipeline:
+    """Turns prepared rows into feature vectors; fitted on the training split only."""
     indexers = [
         StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
         for c in CATEGORICAL
     ]
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_idx" for c in CATEGORICAL]], outputCol="features")
-    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", validationIndicatorCol="is_eval", **GBT_PARAMS)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[*indexers, assembler])
 
 
 @dataclass
@@ -66,6 +66,7 @@ class PromotionFit:
     labelled: DataFrame
     unlabelled: DataFrame
     cached: DataFrame | None = None
+    losses: list[float] = field(default_factory=list)
 
     def release(self) -> None:
         """Drop the cached training rows once results are written or collected."""
@@ -74,14 +75,27 @@ class PromotionFit:
 
 
 def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
-    """Fit on train with evaluation-driven stopping; score all labelled and test rows."""
-    labelled = enc.random_split(prepare(read_table(spark, base_dir, "employees")), ID)
-    labelled = labelled.withColumn("is_eval", F.col("split") == "evaluation").cache()
-    fit_rows = labelled.where(F.col("split").isin("train", "evaluation"))
-    model = pipeline().fit(fit_rows)
-    scored = mdl.positive_probability(model.transform(labelled), "prob")
-    test = mdl.positive_probability(model.transform(prepare(read_table(spark, base_dir, "employees_test"))), "prob")
-    return PromotionFit(model, scored, test, labelled)
+    """Fit on ``train``, keep as many rounds as suit ``evaluation`` best; score all labelled and test rows.
+
+    All rounds are run and their loss on the evaluation split is compared.
+    Boosting is repeatable, so fitting again with the best number of rounds
+    gives the same trees up to there.
+    """
+    labelled = enc.random_split(prepare(read_table(spark, base_dir, "employees")), ID).cache()
+    train = labelled.where(F.col("split") == "train")
+    encoded = encoders().fit(train)
+    gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", **GBT_PARAMS)
+    rows = encoded.transform(train).select("features", LABEL).cache()
+    model = gbt.fit(rows)
+    losses = model.evaluateEachIteration(encoded.transform(labelled.where(F.col("split") == "evaluation")))
+    best = losses.index(min(losses)) + 1
+    if best < len(losses):
+        model = gbt.copy({gbt.maxIter: best}).fit(rows)
+    rows.unpersist()
+    whole = PipelineModel([*encoded.stages, model])
+    scored = mdl.positive_probability(whole.transform(labelled), "prob")
+    test = mdl.positive_probability(whole.transform(prepare(read_table(spark, base_dir, "employees_test"))), "prob")
+    return PromotionFit(whole, scored, test, labelled, losses)
 
 
 def holdout_metrics(spark: SparkSession, fitted: PromotionFit) -> DataFrame:
