@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import text as tx
 from tidemark.operators import text as ops
-from tidemark.session import job_dir
+from tidemark.session import job_dir, shared_dir
 from tidemark.sources.csv import read_csv, write_csv
 from tidemark.sources.tables import CAMPAIGNS, read_table
 
@@ -54,13 +54,16 @@ def campaign_ratio_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.ratio_features(_with_clean(spark, base_dir)).select("campaign_id", *ops.RATIO_FEATURES)
 
 
-def tfidf_long(cleaned: DataFrame, stop_words, train_last: int = TRAIN_LAST, test_last: int = TEST_LAST) -> DataFrame:
-    """(campaign_id, field, term, tf, weight) for subjects (1-3-grams) and bodies (words)."""
+def tfidf_long(cleaned: DataFrame, stop_words, train_last: int = TRAIN_LAST, test_last: int | None = TEST_LAST) -> DataFrame:
+    """(campaign_id, field, term, tf, weight) for subjects (1-3-grams) and bodies (words).
+
+    Campaigns after ``test_last`` are left out; None keeps them all.
+    """
+    if test_last is not None:
+        cleaned = cleaned.where(F.col("campaign_id") <= test_last)
     parts = []
     for field, column, n_max in (("subject", "clean_subject", SUBJECT_NGRAMS), ("body", "clean_email", BODY_NGRAMS)):
-        docs = cleaned.where(F.col("campaign_id") <= test_last).select(
-            "campaign_id", tx.word_tokens(column, tx.WORD_RUN_2).alias("tokens")
-        )
+        docs = cleaned.select("campaign_id", tx.word_tokens(column, tx.WORD_RUN_2).alias("tokens"))
         docs = tx.remove_stop_words(docs, "tokens", stop_words)
         weights = ops.tfidf(docs, ["campaign_id"], "tokens", F.col("campaign_id") <= train_last, max_df=0.95, n_max=n_max)
         parts.append(weights.withColumn("field", F.lit(field)))
@@ -70,8 +73,9 @@ def tfidf_long(cleaned: DataFrame, stop_words, train_last: int = TRAIN_LAST, tes
 
 def campaign_tfidf(spark: SparkSession, base_dir: str) -> DataFrame:
     """TF-IDF of cleaned subjects and bodies, vocabulary fitted on training campaigns."""
+    shared_dir(spark)  # checkpoints go there
     stop = ops.english_stop_words(spark)
-    return tfidf_long(clean_text(spark, base_dir, stop), stop)
+    return tfidf_long(clean_text(spark, base_dir, stop).checkpoint(), stop)
 
 
 def tfidf_maps(weights: DataFrame, field: str, name: str) -> DataFrame:
@@ -94,9 +98,10 @@ def campaign_features(spark: SparkSession, base_dir: str, stop_words=None) -> Da
     ratio features, and the TF-IDF weights of subject and body as term → weight maps.
     Open models use the subject columns; click models use all of them.
     """
+    shared_dir(spark)  # checkpoints go there
     stop = stop_words if stop_words is not None else ops.english_stop_words(spark)
     camp = campaigns(spark, base_dir).where(F.col("campaign_id") <= TEST_LAST)
-    cleaned = ops.clean_texts(camp, stop)
+    cleaned = ops.clean_texts(camp, stop).checkpoint()
     base = camp.join(cleaned, "campaign_id", "left")
     feats = ops.ratio_features(ops.body_features(ops.subject_features(base)))
     types = sorted(
