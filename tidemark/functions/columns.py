@@ -36,6 +36,11 @@ def whole_number(text: Column | str) -> Column:
     return F.when(F.length(digits) > 0, digits).try_cast("int")
 
 
+def sentinel_to_number(text: Column | str, word: str = "Others", value: int = 999) -> Column:
+    """A text column of whole numbers as INT, with ``value`` for the exact catch-all ``word``."""
+    return F.when(col_(text) == word, F.lit(value)).otherwise(whole_number(text))
+
+
 def nan_to_null(c: Column | str) -> Column:
     v = col_(c)
     return F.when(F.isnan(v), F.lit(None)).otherwise(v)

@@ -26,6 +26,17 @@ NAMED_ENTITIES = {"amp": "&", "lt": "<", "gt": ">", "quot": '"'}
 GREETING_WORDS = ("dear", "hi", "avians")
 
 
+# Characters that get a space on either side before a text is split into words.
+PUNCTUATION = ". , ! # ? ( ) = < > * / & } ~ ^ @ | {"
+
+
+def normalize_punctuation(text: Column | str) -> Column:
+    """Set punctuation apart from words and squeeze runs of white space to one space."""
+    marks = "".join(PUNCTUATION.split())
+    spaced = F.regexp_replace(F.regexp_replace(col_(text), r"\.+", ". "), f"[{marks}]", " $0 ")
+    return F.regexp_replace(spaced, r"(?U)\s{2,}", " ")
+
+
 def _decode_numeric(code: Column) -> Column:
     """A code point number as a one-character string, or null outside Unicode."""
     valid = (code >= 1) & (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from tidemark.functions.columns import safe_div
 from tidemark.functions.times import SEND_TS_SQL, WEEKDAY_NAMES, WEEKDAY_SQL, parse_send_time
 from tidemark.operators import sends as ops
+from tidemark.operators.profile import correlation_matrix
 from tidemark.session import job_dir
 from tidemark.sources.publish import publish, read_published
 from tidemark.sources.tables import read_distinct, read_table
@@ -104,6 +105,18 @@ def user_funnel_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.user_funnel_rates(train_sends(spark, base_dir, "user_id", "is_open", "is_click"))
 
 
+def response_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of each user's rates with the opens and clicks of single sends.
+
+    Shows how well history predicts a response. Every send counts once, so a
+    user with many sends weighs more.
+    """
+    sends = train_sends(spark, base_dir, "user_id", "is_open", "is_click")
+    rates = ops.user_funnel_rates(sends).select("user_id", "open_rate", "click_rate", "click_if_open")
+    columns = ["is_open", "is_click", "open_rate", "click_rate", "click_if_open"]
+    return correlation_matrix(sends.join(rates, "user_id"), columns)
+
+
 _RATES = """sends::BIGINT AS sends, opens::BIGINT AS opens, clicks::BIGINT AS clicks,
        opens / nullif(sends, 0) AS open_rate, clicks / nullif(sends, 0) AS click_rate,
        CASE WHEN opens = 0 THEN 0.0 ELSE clicks / opens END AS click_if_open"""
