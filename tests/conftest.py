@@ -10,7 +10,6 @@ import duckdb
 import pytest
 
 from tidemark.session import local_session
-from tidemark.sources.tables import DOMAIN_TABLES
 
 
 def data_root() -> str:
@@ -48,9 +47,10 @@ def odd() -> str:
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in DOMAIN_TABLES:
-        path = os.path.join(base_dir, f"{t}.parquet")
-        if os.path.exists(path):
+    for name in sorted(os.listdir(base_dir)):
+        t, extension = os.path.splitext(name)
+        path = os.path.join(base_dir, name)
+        if extension == ".parquet":
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
