@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import assert_same, duck
 from tidemark.operators import timeseries as ts
