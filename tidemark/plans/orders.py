@@ -133,7 +133,8 @@ ORDER BY rank LIMIT 14"""
 
 def cuisine_day_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume, money, commission, speed and unrated share per cuisine and day type."""
-    return ops.cuisine_day_summary(orders(spark, base_dir))
+    return ops.cuisine_day_summary(orders(
+        spark, base_dir, "cuisine_type", "day_of_the_week", "cost_of_the_order", "delivery_time", "rating", "restaurant_name"))
 
 
 CUISINE_DAY_SUMMARY_SQL = f"""{_DEDUP}
@@ -301,7 +302,8 @@ def order_report_job(spark: SparkSession, base_dir: str, output: str) -> str:
     The report becomes visible only when its write commits, so a rerun after a
     stop replaces the earlier run completely. Returns the committed folder.
     """
-    report = ops.restaurant_report(orders(spark, base_dir))
+    report = ops.restaurant_report(orders(
+        spark, base_dir, "restaurant_name", "cost_of_the_order", "rating", "food_preparation_time", "delivery_time"))
     return publish(report.select(*ORDER_REPORT_COLUMNS), output)
 
 
