@@ -123,7 +123,11 @@ def score(docs: DataFrame, models: DataFrame, into: str, text: str = "text") ->
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How much every document resembles those that are labelled as good and harmless."""
+    """How much every document resembles those that are labelled as good and harmless.
+
+    Labels grow with the documents, so they are never broadcast: both sides
+    are always shuffled by id, whatever their size.
+    """
     good = read(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id", F.lit(True).alias("wanted")).distinct()
     docs = read(spark, folder, "documents").select("doc_id", "text")
-    return score(docs, learn_models(docs.join(good, "doc_id", "left")), "found").select("doc_id", "found.*")
+    return score(docs, learn_models(docs.join(good.hint("merge"), "doc_id", "left")), "found").select("doc_id", "found.*")
