@@ -68,7 +68,41 @@ def baseline_fits(frame: DataFrame) -> DataFrame:
     return frame.repartition(parts, KEY).groupBy(KEY).applyInPandas(_baseline_group, BASELINE_SCHEMA)
 
 
-def blend(fits: DataFrame, w1: float = 0.9, w2: float = 0.1, scale: float = 0.78) -> DataFrame:
+#: Weights of the two fits in the blended forecast, and its scale.
+FIRST_WEIGHT, SECOND_WEIGHT, SCALE = 0.9, 0.1, 0.78
+
+BACKTEST_SCHEMA = "Product_Key string, cutoff int, Date int, lead int, Sales double, yhat_final double"
+
+
+def backtest(sales: DataFrame, cutoffs: Sequence[int], weeks: int) -> DataFrame:
+    """Forecast the ``weeks`` weeks from each cutoff on, using only earlier sales.
+
+    ``sales`` has Product_Key, Date, ds and Sales. A product's weeks come to one
+    task once and are fitted there for every cutoff. Products without a known
+    sale before a cutoff have no forecast from it.
+    """
+    ship_package(sales.sparkSession)
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        days, dates, known = _days(pdf["ds"]), pdf["Date"].to_numpy(), pdf["Sales"].to_numpy(dtype=float)
+        found = []
+        for cutoff in cutoffs:
+            past = (dates < cutoff) & ~np.isnan(known)
+            ahead = (dates >= cutoff) & (dates < cutoff + weeks)
+            if past.any() and ahead.any():
+                first, second = (fit_predict(days[past], known[past], days[ahead], s)["yhat"] for s in (FIRST_FIT, SECOND_FIT))
+                rows = pdf[ahead]
+                found.append(pd.DataFrame({
+                    KEY: rows[KEY], "cutoff": cutoff, "Date": rows["Date"], "lead": rows["Date"] - cutoff + 1, "Sales": rows["Sales"],
+                    "yhat_final": np.maximum((FIRST_WEIGHT * first + SECOND_WEIGHT * second) * SCALE, 0.0)}))
+        return pd.concat(found) if found else pd.DataFrame(columns=[KEY, "cutoff", "Date", "lead", "Sales", "yhat_final"])
+
+    parts = max(1, sales.sparkSession.sparkContext.defaultParallelism * 4)
+    return sales.select(KEY, "Date", "ds", "Sales").repartition(parts, KEY).groupBy(KEY).applyInPandas(run, BACKTEST_SCHEMA)
+
+
+def blend(fits: DataFrame, w1: float = FIRST_WEIGHT, w2: float = SECOND_WEIGHT, scale: float = SCALE) -> DataFrame:
     """Weighted blend of the two fits, scaled; negative forecasts and their
     lower bounds become 0, and the upper bound never falls below the lower."""
     raw = (w1 * F.col("yhat1") + w2 * F.col("yhat2")) * scale

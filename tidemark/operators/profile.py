@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -226,40 +226,28 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 20) -> DataFra
 def box_stats(df: DataFrame, key: str, value: str) -> DataFrame:
     """Quartiles, whiskers and outlier count per non-null key plus one overall row.
 
-    Each row is expanded to its group and to the overall group; quartiles come
-    from one grouped ``percentile`` and the whiskers from a second aggregate
-    after joining the per-group fences, which are one row per group.
+    Rows are counted by key and value first. Everything else follows from these
+    counts, so no later step sees more than the distinct values of each group,
+    and a key that most rows share costs no more than the others.
     """
-    vals = df.where(F.col(value).isNotNull())
-    expanded = vals.select(
-        F.explode(
-            F.array(
-                F.struct(F.col(key).alias("g"), F.lit(False).alias("overall")),
-                F.struct(F.lit(None).cast(df.schema[key].dataType).alias("g"), F.lit(True).alias("overall")),
-            )
-        ).alias("grp"),
-        F.col(value).cast("double").alias("v"),
-    ).select(F.col("grp.g").alias("g"), F.col("grp.overall").alias("overall"), "v")
-    expanded = expanded.where(F.col("overall") | F.col("g").isNotNull())
-    quart = expanded.groupBy("g", "overall").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("v", F.array(*[F.lit(q) for q in QUARTILES])).alias("__q"),
-    ).select("g", "overall", "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = quart.select(
-        F.col("g").alias("fg"), F.col("overall").alias("fo"),
-        (F.col("q1") - 1.5 * iqr).alias("lo_f"), (F.col("q3") + 1.5 * iqr).alias("hi_f"),
-    )
-    joined = expanded.join(fences, (F.col("overall") == F.col("fo")) & F.col("g").eqNullSafe(F.col("fg")))
-    whisk = joined.groupBy(F.col("fg").alias("wg"), F.col("fo").alias("wo")).agg(
-        F.min(F.when(F.col("v") >= F.col("lo_f"), F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= F.col("hi_f"), F.col("v"))).alias("upper_whisker"),
-        F.count_if((F.col("v") < F.col("lo_f")) | (F.col("v") > F.col("hi_f"))).alias("outliers"),
-    )
-    out = quart.join(whisk, (F.col("overall") == F.col("wo")) & F.col("g").eqNullSafe(F.col("wg"))).select(
-        F.col("g").alias(key), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"
-    )
-    return out
+    v = F.col(value).cast("double").alias("v")
+    counts = df.where(F.col(value).isNotNull()).groupBy(F.col(key).alias("g"), v).agg(F.count(F.lit(1)).alias("c"))
+    whole = F.struct(F.lit(None).cast(df.schema[key].dataType).alias("g"), F.lit(True).alias("overall"))
+    own = F.struct("g", F.lit(False).alias("overall"))
+    groups = F.when(F.col("g").isNull(), F.array(whole)).otherwise(F.array(own, whole))
+    per = counts.select(F.explode(groups).alias("k"), "v", "c").groupBy("k", "v").agg(F.sum("c").alias("c"))
+    quart = per.groupBy("k").agg(
+        F.sum("c").alias("n"), F.percentile("v", F.array(*[F.lit(q) for q in QUARTILES]), F.col("c")).alias("q"))
+    reach = 1.5 * (F.col("q")[2] - F.col("q")[0])
+    fences = quart.select(F.col("k").alias("fk"), "n", "q", (F.col("q")[0] - reach).alias("low"), (F.col("q")[2] + reach).alias("high"))
+    inside = F.col("v").between(F.col("low"), F.col("high"))
+    return per.join(fences, F.col("k") == F.col("fk")).groupBy("k", "n", "q").agg(
+        F.min(F.when(F.col("v") >= F.col("low"), F.col("v"))).alias("lower_whisker"),
+        F.max(F.when(F.col("v") <= F.col("high"), F.col("v"))).alias("upper_whisker"),
+        F.sum(F.when(inside, 0).otherwise(F.col("c"))).alias("outliers"),
+    ).select(
+        F.col("k.g").alias(key), "n", *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))],
+        "lower_whisker", "upper_whisker", "outliers")
 
 
 def group_mean_interval(df: DataFrame, key: str, measures: Sequence[str], z: float = 1.96) -> DataFrame:
@@ -293,3 +281,31 @@ def crosstab_rate(df: DataFrame, row_key: str, col_key: str, levels: Sequence, n
 
 def whole_number_rating(df: DataFrame, column: str = "rating", alias: str = "rating_value") -> DataFrame:
     return df.withColumn(alias, whole_number(column))
+
+
+def value_drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far each column's values in ``test`` differ from those in ``train``.
+
+    Both tables are counted by column and value before any comparison, so a
+    value that most rows share is added up inside each task. Null is one more
+    value. ``distance`` is half the sum of absolute differences between the
+    values' shares; a table without rows has shares of 0.
+    """
+    def values(df: DataFrame, side: int) -> DataFrame:
+        each = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]
+        return df.select(F.inline(F.array(*each)), F.lit(side).alias("side"))
+
+    both = values(train, 0).unionByName(values(test, 1))
+    counts = both.groupBy("column_name", "value").agg(F.count_if(F.col("side") == 0).alias("a"), F.count_if(F.col("side") == 1).alias("b"))
+    totals = counts.groupBy("column_name").agg(F.sum("a").alias("rows_a"), F.sum("b").alias("rows_b"))
+    shares = counts.join(F.broadcast(totals), "column_name").select(  # one row for each column
+        "column_name", "value", "a", *[F.coalesce(F.try_divide(x, f"rows_{x}"), F.lit(0.0)).alias(f"share_{x}") for x in ("a", "b")])
+    missing = F.col("value").isNull()
+
+    def total(rows: Column, share: Column) -> Column:
+        return F.sum(F.when(rows, share).otherwise(0.0))
+
+    return shares.groupBy("column_name").agg(
+        total(missing, F.col("share_a")).alias("train_null_share"), total(missing, F.col("share_b")).alias("test_null_share"),
+        total(~missing & (F.col("a") == 0), F.col("share_b")).alias("unseen_share"),
+        (F.sum(F.abs(F.col("share_a") - F.col("share_b"))) / 2).alias("distance"))

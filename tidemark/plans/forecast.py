@@ -20,7 +20,7 @@ from tidemark.operators import timeseries as ts
 from tidemark.plans import demand
 from tidemark.session import job_dir
 from tidemark.sources.publish import publish, read_published
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_distinct, read_table
 
 LOG = logging.getLogger("tidemark")
 KEY = "Product_Key"
@@ -42,6 +42,9 @@ GRID_ROUNDS = (
 ETA_CHUNK = 6
 GRID_SETTINGS = dict(max_depth=6, subsample=0.7, colsample_bytree=0.6)
 CV_RATES = (0.1, 0.2)
+# Weeks that a backtest forecasts from, and how many weeks ahead.
+BACKTEST_CUTOFFS = tuple(range(201603, 201649, 5))
+BACKTEST_WEEKS = 5
 CV_SETTINGS = dict(rounds=2, max_depth=6, subsample=1.0, colsample_bytree=0.6)
 
 
@@ -83,6 +86,33 @@ def baseline_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_published(spark, out)
 
 
+def backtest_table(spark: SparkSession, base_dir: str, cutoffs: tuple[int, ...] = BACKTEST_CUTOFFS) -> DataFrame:
+    """The baseline forecast of each week from the latest cutoff before it, with actual sales."""
+    calendar = read_table(spark, base_dir, "week_calendar")
+    sales = read_distinct(spark, base_dir, "weekly_sales").where(F.col("Date") < cutoffs[-1] + BACKTEST_WEEKS)
+    return fops.backtest(sales.join(F.broadcast(calendar.select("Date", "ds")), "Date"), cutoffs, BACKTEST_WEEKS)
+
+
+def forecast_backtest_job(spark: SparkSession, base_dir: str, output: str) -> tuple[str, dict[int, float | None]]:
+    """Refit every product at each cutoff, publish forecasts beside actual sales.
+
+    Returns the table's folder and the accuracy from each cutoff.
+    """
+    table = backtest_table(spark, base_dir).checkpoint()
+    both = table.where(F.col("Sales").isNotNull())
+    sums = both.groupBy("cutoff").agg(F.sum(F.abs(F.col("yhat_final") - F.col("Sales"))).alias("err"), F.sum("Sales").alias("tot"))
+    scores = {r.cutoff: 1.0 - r.err / r.tot if r.tot else None for r in sums.orderBy("cutoff").collect()}
+    return publish(table, output), scores
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the baseline forecast would have done at ten past cutoffs, published and read back."""
+    out = job_dir(spark, "forecast_backtest")
+    _, scores = forecast_backtest_job(spark, base_dir, out)
+    LOG.info("baseline accuracy per cutoff: %s", scores)
+    return read_published(spark, out)
+
+
 # ---------------------------------------------------------------- stage 3: regression
 
 def forecast_panel(spark: SparkSession, base_dir: str, baseline: DataFrame | None = None) -> DataFrame:
@@ -149,8 +179,8 @@ def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     records test predictions after every round count of the grid; chunks
     spread one product's work over several tasks.
     """
-    panel = forecast_panel(spark, base_dir)
     products = read_table(spark, base_dir, "model_params").select(KEY)
+    panel = demand.demand_panel(spark, base_dir).join(products, KEY, "left_semi")
     chunks = [list(GRID_ETAS[i:i + ETA_CHUNK]) for i in range(0, len(GRID_ETAS), ETA_CHUNK)]
     grid = products.select(
         KEY,
@@ -183,7 +213,7 @@ def forecast_cv_search(spark: SparkSession, base_dir: str) -> DataFrame:
     cut into two contiguous folds, the first holding ⌈n ÷ 2⌉ rows. Each fold
     is scored by a booster trained on the other fold.
     """
-    panel = forecast_panel(spark, base_dir)
+    panel = demand.demand_panel(spark, base_dir)
     listed = read_table(spark, base_dir, "model_params").select(KEY)
     rows = panel.join(listed, KEY, "left_semi").where(
         (F.col("Date") < demand.TEST_START) & F.col("Sales").isNotNull()

@@ -1,8 +1,9 @@
 """Declared schemas of the domain tables and readers that apply them.
 
 Every reader takes the folder that holds ``<name>.parquet`` and applies the
-declared schema instead of inferring one, so that a drifted file fails loudly
-and train and test sides always share one schema.
+declared schema instead of inferring one, so that train and test sides always
+share one schema. A file whose column has another type fails to read; a column
+that a file lacks reads as null, which the table profile brings to light.
 """
 
 from __future__ import annotations
