@@ -19,6 +19,22 @@ def test_auc_and_f1_hand_case(spark):
     assert (rows, pos) == (4, 2) and abs(f1 - 2 / 3) < 1e-12
 
 
+def test_auc_of_groups(spark):
+    rows = [("a", y, s) for y, s in ((0, 0.1), (0, 0.5), (1, 0.5), (1, 0.9))] + [("b", 1, 0.3), ("b", 1, 0.4)]
+    rows += [("c", int(i * 7 % 11 > i % 5), float(i * 13 % 17)) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, y int, s double")
+    got = {r.k: r.auc for r in mdl.auc_by(df, ["k"], "s", "y").collect()}
+    assert got["a"] == 0.875 and got["b"] is None
+    assert abs(got["c"] - mdl.auc(df.where("k = 'c'"), "s", "y")) < 1e-12
+    assert mdl.auc_by(df.limit(0), ["k"], "s", "y").count() == 0
+
+
+def test_early_stopping_ends_after_the_first_best_round():
+    assert mdl.rounds_until_stop([0.5, 0.7, 0.7, 0.6, 0.9], 2) == 4
+    assert mdl.rounds_until_stop([0.5, 0.7, 0.6, 0.8, 0.7], 2) == 5
+    assert mdl.rounds_until_stop([None, None, None], 2) == 3 and mdl.rounds_until_stop([], 2) == 0
+
+
 def test_accuracy_hand_case(spark):
     df = spark.createDataFrame([(10.0, 12.0), (30.0, 24.0), (None, 5.0)], "Sales double, final_forecast double")
     assert abs(fplans.accuracy(df) - 0.8) < 1e-12
@@ -60,6 +76,20 @@ def test_out_of_fold_score_ignores_own_label(spark):
     assert all(a is None or 0 <= a <= 1 for a in aucs)
 
 
+def test_scores_after_each_round(spark):
+    def prep(rows, f):
+        return mdl.assemble(rows, ["x1", "x2"])
+
+    est = GBTClassifier(featuresCol="features", labelCol="label", maxIter=6, maxDepth=2, seed=1)
+    df = _synthetic(spark)
+    rows = mdl.cross_validate_rounds(df, 3, est, prep, patience=50).orderBy("round").collect()
+    assert [r.round for r in rows] == [1, 2, 3, 4, 5, 6]
+    for n in (1, 6):
+        short = est.copy({est.maxIter: n})
+        _, _, aucs, _ = mdl.fit_out_of_fold(df, df.limit(0), 3, lambda rows, f: short.fit(rows), prep, "p")
+        assert abs(rows[n - 1].test_auc_mean - sum(aucs) / 3) < 1e-9
+
+
 def test_promotion_laws(spark, sf001):
     folder, metrics = promotion.promotion_labels_job(spark, sf001, f"{spark.conf.get('spark.checkpoint.dir')}/promotion-test")
     labels = spark.read.schema(promotion.LABELS_SCHEMA).option("header", "true").csv(folder)
