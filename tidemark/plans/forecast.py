@@ -11,6 +11,7 @@ products and reports accuracy over the test weeks.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,8 +172,10 @@ def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- searches
 
-def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Test-week absolute error per listed product over the eta × rounds grid.
+def forecast_grid_search(
+    spark: SparkSession, base_dir: str, rates: Sequence[float] = GRID_ETAS, round_counts: Sequence[int] = GRID_ROUNDS,
+) -> DataFrame:
+    """Test-week absolute error per listed product over the grid of learning rates and round counts.
 
     Per product, each chunk of ``ETA_CHUNK`` learning rates is one vectorised
     boosting run (the rates share each round's row and column sample) that
@@ -181,17 +184,17 @@ def forecast_grid_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     products = read_table(spark, base_dir, "model_params").select(KEY)
     panel = demand.demand_panel(spark, base_dir).join(products, KEY, "left_semi")
-    chunks = [list(GRID_ETAS[i:i + ETA_CHUNK]) for i in range(0, len(GRID_ETAS), ETA_CHUNK)]
+    chunks = [list(rates[i:i + ETA_CHUNK]) for i in range(0, len(rates), ETA_CHUNK)]
     grid = products.select(
         KEY,
         F.inline(F.array(*[
             F.struct(F.lit(i).alias("chunk"), F.array(*[F.lit(e) for e in c]).alias("etas")) for i, c in enumerate(chunks)
         ])),
-        F.lit(max(GRID_ROUNDS)).alias("rounds"),
+        F.lit(max(round_counts)).alias("rounds"),
         F.lit(GRID_SETTINGS["max_depth"]).alias("max_depth"),
         F.lit(GRID_SETTINGS["subsample"]).alias("subsample"),
         F.lit(GRID_SETTINGS["colsample_bytree"]).alias("colsample_bytree"),
-        F.array(*[F.lit(r) for r in GRID_ROUNDS]).alias("stages"),
+        F.array(*[F.lit(r) for r in round_counts]).alias("stages"),
     )
     test = (F.col("Date") >= demand.TEST_START) & F.col("Sales").isNotNull()
     preds = fops.per_key_boost(
