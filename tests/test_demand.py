@@ -9,6 +9,7 @@ import pytest
 from tests.conftest import assert_same, duck
 from tidemark.operators import timeseries as ts
 from tidemark.plans import demand as plans
+from tidemark.sources.publish import publish, read_published
 
 CASES = [
     (plans.weather_fill, plans.WEATHER_FILL_SQL),
@@ -57,3 +58,23 @@ def test_dormant_window(spark):
     df = spark.createDataFrame(rows, "Product_Key string, Date int, Sales double")
     got = {r.Product_Key: (r.window_rows, r.last_sale_week) for r in ts.dormant_products(df).collect()}
     assert got == {"A": (2, 201630), "C": (0, 201601)}
+
+
+def test_a_promotion_may_arrive_before_its_sales(spark, tmp_path):
+    def sales(*rows):
+        return spark.createDataFrame(rows, "Product_Key string, Date int, Sales double")
+
+    def promotions(*rows):
+        return spark.createDataFrame(rows, "Product_Key string, Date int, Promo_Count int")
+
+    place = str(tmp_path / "panel")
+    first = ts.panel_base(sales(("P", 201601, 5.0)), promotions(), None)
+    publish(ts.add_lags(first).select(*plans.UPSERT_COLUMNS), place)
+    plans.upsert_job(spark, place, sales(), promotions(("P", 201602, 3), ("P", 201603, 1), ("P", 201603, 1)))
+    assert [r.Date for r in read_published(spark, place).collect()] == [201601]
+    plans.upsert_job(spark, place, sales(("P", 201603, 7.0)), promotions(("P", 201603, 2)))
+    for _ in range(2):
+        plans.upsert_job(spark, place, sales(("P", 201602, 6.0)), promotions())
+        rows = sorted(read_published(spark, place).select("Date", "Sales", "Promo_Count", "Promo_shift_1").collect())
+        assert [tuple(r) for r in rows] == [(201601, 5.0, None, 3.0), (201602, 6.0, 3, 3.0), (201603, 7.0, 2, 3.0)]
+    assert read_published(spark, f"{place}/waiting").isEmpty()

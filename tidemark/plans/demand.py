@@ -8,6 +8,7 @@ SQL over views named after the tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators import timeseries as ts
 from tidemark.session import job_dir
@@ -110,13 +111,33 @@ UPSERT_COLUMNS = [
 ]
 
 
+def _waiting_promotions(spark: SparkSession, panel_location: str, new_promotions: DataFrame) -> DataFrame:
+    """Promotions of earlier updates that had no sales row yet and that ``new_promotions`` doesn't replace."""
+    try:
+        waiting = read_published(spark, f"{panel_location}/waiting")
+    except FileNotFoundError:
+        return new_promotions.limit(0)
+    return waiting.join(new_promotions.select(ts.KEY, ts.WEEK), [ts.KEY, ts.WEEK], "left_anti")
+
+
 def upsert_job(spark: SparkSession, panel_location: str, new_sales: DataFrame, new_promotions: DataFrame) -> str:
     """Merge an update into the latest published panel and publish the result.
 
     The merge reads the latest committed panel, recomputes the products the
     update touches and publishes a new run; readers switch to it only when
     the write commits, so a stopped merge leaves the earlier panel in place.
+
+    A promotion may arrive before the sales of its week. It waits in a table
+    beside the panel and joins the sales row when that is first inserted. The
+    panel is published first, so a merge stopped in between can be run again.
     """
     panel = read_published(spark, panel_location).select(*UPSERT_COLUMNS)
-    merged = ts.upsert_panel(panel, new_sales, new_promotions, skip_week=TRAIN_END)
-    return publish(merged, panel_location)
+    new_promotions = new_promotions.select(ts.KEY, ts.WEEK, "Promo_Count").distinct()
+    waiting = _waiting_promotions(spark, panel_location, new_promotions)
+    place = [ts.KEY, ts.WEEK]
+    due = waiting.join(new_sales, place, "left_semi").join(panel, place, "left_anti")
+    folder = publish(ts.upsert_panel(panel, new_sales, new_promotions.unionByName(due), skip_week=TRAIN_END), panel_location)
+    # weeks that the panel leaves out never get a sales row
+    unmet = new_promotions.unionByName(waiting).where(F.col(ts.WEEK) != TRAIN_END)
+    publish(unmet.join(spark.read.parquet(folder), place, "left_anti"), f"{panel_location}/waiting")
+    return folder
