@@ -35,32 +35,40 @@ def test_language_on_held_out_texts(spark):
     assert unlearned.where("found.lang <> 'und'").count() == 0
 
 
-def test_losses_match_the_counts(spark):
-    rows = [(0, "abab", True), (1, "abba b", False), (2, "é", None), (3, None, True), (4, "", False)]
+def test_losses_match_the_counts_of_all_other_documents(spark, monkeypatch):
+    rows = [(0, "a b a\tb", True), (1, "a b b a  c", False), (2, "é", None), (3, None, True), (4, " ", False), (5, "b a b", True), (6, "a b b a  c", False)]
     docs = spark.createDataFrame(rows, "id int, text string, wanted boolean")
-    got = {r["id"]: r["found"] for r in lmscore.score(docs, lmscore.learn_models(docs), "found").collect()}
-    grams = lambda t: [("\0\0" + t)[i:i + 3] for i in range(len(t))]
-    count = {k: Counter(g for _, t, w in rows for g in grams(t or "") if bool(w) == k) for k in (True, False)}
-    chars = Counter(c for _, t, _ in rows for c in t or "")
-
-    def loss(text, k):
-        def one(g):
-            prior = lmscore.PRIOR * chars[g[2]] / sum(chars.values())
-            return -np.log((count[k][g] + prior) / (sum(n for h, n in count[k].items() if h[:2] == g[:2]) + lmscore.PRIOR))
-        return sum(map(one, grams(text))) / len(text)
-
-    for i in (0, 1, 2):
-        assert got[i]["target_loss"] == pytest.approx(loss(rows[i][1], True))
-        assert got[i]["score"] == pytest.approx(loss(rows[i][1], True) - loss(rows[i][1], False))
-    assert got[3]["score"] is None and got[4]["n_chars"] == 0
-
-
-def test_models_in_parts_give_the_same_scores(spark, monkeypatch):
-    docs = spark.createDataFrame([(i, t, i % 2 == 0) for i, t, _ in texts(3, 20)], "id int, text string, wanted boolean")
     models = lmscore.learn_models(docs)
-    whole = {r["id"]: r["found"]["score"] for r in lmscore.score(docs, models, "found").collect()}
-    monkeypatch.setattr(lmscore, "PART", 100)
-    assert {r["id"]: pytest.approx(r["found"]["score"]) for r in lmscore.score(docs, models, "found").collect()} == whole
+    got = {r["id"]: r["found"] for r in lmscore.score(docs, models, "found").collect()}
+    pairs = lambda t: list(zip([None, *(t or "").split()], (t or "").split()))
+    every = Counter(w for _, t, _ in rows for w in (t or "").split())
+
+    def loss(i, k):
+        count = Counter(p for j, t, w in rows for p in pairs(t) if j != i and bool(w) == k)
+
+        def one(p):
+            share = every[p[1]] / sum(every.values())
+            alone = (sum(n for q, n in count.items() if q[1] == p[1]) + lmscore.PRIOR * share) / (sum(count.values()) + lmscore.PRIOR)
+            return -np.log((count[p] + lmscore.PRIOR * alone) / (sum(n for q, n in count.items() if q[0] == p[0]) + lmscore.PRIOR))
+        return np.mean([one(p) for p in pairs(rows[i][1])])
+
+    for i in (0, 1, 2, 5, 6):
+        assert got[i]["n_words"] == len(rows[i][1].split())
+        assert got[i]["target_loss"] == pytest.approx(loss(i, True))
+        assert got[i]["score"] == pytest.approx(loss(i, True) - loss(i, False))
+    assert got[3]["score"] is None and got[4]["n_words"] == 0 and got[4]["score"] is None
+    monkeypatch.setattr(lmscore, "HOT", 1)
+    cold = {r["id"]: r["found"]["score"] for r in lmscore.score(docs, models, "found").collect()}
+    assert cold == {i: r["score"] and pytest.approx(r["score"]) for i, r in got.items()}
+
+
+def test_word_order_tells_documents_apart(spark):
+    rng = random.Random(5)
+    # both sides have the same words, in pairs of opposite order
+    rows = [(i, " ".join(rng.choice(["ab cd", "ef gh"] if i % 2 else ["cd ab", "gh ef"]) + " ." for _ in range(40)), i % 4 == 1) for i in range(80)]
+    docs = spark.createDataFrame(rows, "id int, text string, wanted boolean")
+    got = {r["id"]: r["found"]["score"] for r in lmscore.score(docs, lmscore.learn_models(docs), "found").collect()}
+    assert max(got[i] for i in got if i % 2) < min(got[i] for i in got if not i % 2)
 
 
 URLS = {

@@ -1,10 +1,10 @@
 """Scoring documents by the difference of two language models.
 
 A target model is learned from wanted documents and a background model from
-all others, both over n-grams of three characters with one shared vocabulary
-and the same smoothing. A document's score is the mean over its characters of
-the target model's loss less the background model's: the lower it is, the more
-the document resembles the target.
+all others. Both give the chance of each word after the word before it, over
+one shared vocabulary with the same smoothing. A document's score is the mean
+over its words of the target model's loss less the background model's: the
+lower it is, the more the document resembles the target.
 """
 
 from __future__ import annotations
@@ -13,113 +13,118 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read, staged
-from tidemark.llm.grams import pieces, points, runs, summed
+from tidemark.llm.common import read, staged, words
+from tidemark.llm.grams import runs
 from tidemark.session import ship_package
 
-#: N-grams that one task holds; larger models are scored in parts.
-PART = 4_000_000
-#: Weight of a character's overall frequency against its counts in a context.
+#: Weight of a word's frequency in a model against its counts after another word, and of that in all texts against that in the model.
 PRIOR = 50.0
-_START, _CHAR = 0, np.uint64(21)
-
-
-def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each character with the two before it, packed into one number, and the sizes of the texts."""
-    chars, sizes = points(texts)
-    begins = np.concatenate(([0], np.cumsum(sizes)))[:-1][sizes > 0]
-    padded = np.insert(chars.astype(np.uint64), np.repeat(begins, 2), _START)
-    first = np.ones(len(padded), bool)
-    first[(begins + 2 * np.arange(len(begins)))[:, None] + [0, 1]] = False
-    at = np.flatnonzero(first)
-    return (padded[at - 2] << _CHAR + _CHAR | padded[at - 1] << _CHAR | padded[at]).astype(np.int64), sizes
+#: A word pair with more than one in so many of all pairs is hot, and dealt to ``SALTS`` places in joins.
+HOT, SALTS = 1000, 32
+#: Words that are counted at once; a longer text is taken alone.
+PIECE_WORDS = 500_000
+_START = 0
+_COUNTS = ("n", "n_before", "n_word", "n_all")
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's distinct word pairs with counts: of the pair, its first word, its second word and all words."""
     for batch in batches:
-        wanted = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-        parts = []
-        for a, b in pieces(batch.column(0)):
-            grams, sizes = trigrams(batch.column(0).slice(a, b - a))
-            own = np.repeat(wanted[a:b], sizes)
-            for k in (0, 1):
-                keys, starts = runs(np.sort(grams[own == k]))
-                n = np.zeros((len(keys), 2), np.int64)
-                n[:, k] = np.diff(np.append(starts, (own == k).sum()))
-                parts.append((keys, n))
-        if parts:
-            keys, n = summed(*(np.concatenate(x) for x in zip(*parts)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n[:, 1]), pa.array(n[:, 0])], names=["gram", "target", "background"])
+        ids, lists = batch.column(0).to_numpy(), batch.column(1)
+        ends, at = lists.offsets.to_numpy().astype(np.int64), 0
+        every = lists.values.to_numpy()
+        while at < len(ids):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + PIECE_WORDS, "right")) - 1)
+            word = every[ends[at]:ends[to]]
+            doc = np.repeat(np.arange(at, to), np.diff(ends[at:to + 1]))
+            context = np.concatenate(([_START], word[:-1]))[:len(word)]
+            context[runs(doc)[1]] = _START
+            at = to
+            if not len(word):
+                continue
+            order = np.lexsort((word, doc))
+            starts = np.flatnonzero(np.concatenate(([True], (doc[order][1:] != doc[order][:-1]) | (word[order][1:] != word[order][:-1]))))
+            same, sizes = np.empty(len(word), np.int64), np.diff(ends)
+            same[order] = np.repeat(np.diff(np.append(starts, len(word))), np.diff(np.append(starts, len(word))))
+            order = np.lexsort((word, context, doc))
+            doc, context, word, same = doc[order], context[order], word[order], same[order]
+            other = np.concatenate(([True], (doc[1:] != doc[:-1]) | (context[1:] != context[:-1])))
+            new = other | np.concatenate(([True], word[1:] != word[:-1]))
+            first = np.flatnonzero(new)
+            before = np.diff(np.append(np.flatnonzero(other), len(word)))[np.cumsum(other)[first] - 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (ids[doc[first]], context[first], word[first], np.diff(np.append(first, len(word))), before, same[first], sizes[doc[first]])],
+                names=["doc", "context", "word", *_COUNTS])
+
+
+def _key(text: str, wanted: str) -> Column:
+    """A number for each text and side, even for wanted ones; equal documents share it, as they share their losses."""
+    side = F.coalesce(F.col(wanted).cast("boolean"), F.lit(False))
+    return F.shiftleft(F.xxhash64(text), 1).bitwiseOR(F.when(side, 0).otherwise(1).cast("long"))
+
+
+def _pairs(docs: DataFrame, text: str, wanted: str) -> DataFrame:
+    ship_package(docs.sparkSession)
+    rows = docs.where(F.col(text).isNotNull()).select(_key(text, wanted), F.transform(words(F.col(text)), lambda w: F.xxhash64(w)))
+    return rows.mapInArrow(_count, "doc long, context long, word long, n long, n_before long, n_word long, n_all long").withColumn(
+        "wanted", F.col("doc").bitwiseAND(F.lit(1)) == 0)
 
 
 def learn_models(docs: DataFrame, text: str = "text", wanted: str = "wanted") -> DataFrame:
-    """Log-probabilities of both models for each n-gram of the corpus.
+    """Counts of both models for each word pair of the corpus.
 
-    Rows have ``gram``, ``target`` and ``background``. Every document counts,
-    in the target model where ``wanted`` is true, else in the background
-    model. A character's probability in a context joins its count there with
-    its frequency in all texts, which both models share.
+    Rows have ``pair`` and, for each model, the counts of the pair, of its
+    first word (``_before``), of its second word (``_word``) and of all words
+    (``_all``). Every document counts, in the target model where ``wanted`` is
+    true, else in the background model.
     """
-    ship_package(docs.sparkSession)
-    rows = docs.select(F.col(text), F.coalesce(F.col(wanted).cast("boolean"), F.lit(False)))
-    grams = staged(rows.mapInArrow(_count, "gram long, target long, background long").groupBy("gram").agg(
-        F.sum("target").alias("target"), F.sum("background").alias("background")), "gram-counts")
-    context, char = F.shiftright("gram", 21).alias("context"), F.col("gram").bitwiseAND(F.lit((1 << 21) - 1)).alias("char")
-    grams = grams.select("*", context, char)
-    contexts = grams.groupBy("context").agg(F.sum("target").alias("t"), F.sum("background").alias("b"))
-    every = grams.agg(F.sum(F.col("target") + F.col("background"))).first()[0] or 1
-    chars = grams.groupBy("char").agg((F.sum(F.col("target") + F.col("background")) / every).alias("share"))
-    prior = PRIOR * F.col("share")
-    return grams.join(contexts, "context").join(chars, "char").select(
-        "gram", F.log((F.col("target") + prior) / (F.col("t") + PRIOR)).alias("target"),
-        F.log((F.col("background") + prior) / (F.col("b") + PRIOR)).alias("background"))
-
-
-def _scorer(grams: np.ndarray, logs: np.ndarray):
-    @F.arrow_udf("n long, target double, background double")
-    def losses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            n, loss = np.zeros(len(batch), np.int64), np.zeros((len(batch), 2))
-            for a, b in pieces(batch):
-                found, sizes = trigrams(batch.slice(a, b - a))
-                n[a:b] = sizes
-                if not len(found) or not len(grams):
-                    continue
-                i = np.minimum(np.searchsorted(grams, found), len(grams) - 1)
-                each = np.where((grams[i] == found)[:, None], -logs[i], 0.0)
-                full = np.flatnonzero(sizes)
-                loss[a + full] = np.add.reduceat(each, (np.cumsum(sizes) - sizes)[full], axis=0)
-            yield pa.StructArray.from_arrays([pa.array(n), pa.array(loss[:, 0]), pa.array(loss[:, 1])], names=["n", "target", "background"])
-
-    return losses
-
-
-def score(docs: DataFrame, models: DataFrame, into: str, text: str = "text") -> DataFrame:
-    """Add column ``into``: ``n_chars``, mean ``target_loss`` and ``background_loss``, and ``score``, their difference.
-
-    Losses are in nats for each character. A null or empty text has null
-    losses. An n-gram that neither model has seen adds nothing to either.
-    Models of over ``PART`` n-grams are split by hash; each part adds its share
-    of the losses in a pass of its own, so memory stays bounded.
+    n = F.col("n")
+    pairs = staged(_pairs(docs, text, wanted).groupBy("context", "word").agg(
+        F.sum(F.when(F.col("wanted"), n).otherwise(0)).alias("target"),
+        F.sum(F.when(F.col("wanted"), 0).otherwise(n)).alias("background")), "pair-counts")
+    sums = lambda end: [F.coalesce(F.sum(k), F.lit(0)).alias(f"{k}{end}") for k in ("target", "background")]
+    every = pairs.agg(*sums("_all")).first().asDict()
+    return pairs.join(pairs.groupBy("context").agg(*sums("_before")), "context").join(
+        pairs.groupBy("word").agg(*sums("_word")), "word").withColumn("pair", F.xxhash64("context", "word")).drop(
+        "context", "word").withColumns({k: F.lit(v).cast("long") for k, v in every.items()})
+
+
+def score(docs: DataFrame, models: DataFrame, into: str, text: str = "text", wanted: str = "wanted") -> DataFrame:
+    """Add column ``into``: ``n_words``, mean ``target_loss`` and ``background_loss``, and ``score``, their difference.
+
+    ``docs`` are those that the models were learned from. A document's own
+    counts are left out of the model that it is in, else rare words would tell
+    that model's documents from all others. Losses are in nats for each word. A text
+    without words has null losses. The models stay a table: word pairs meet
+    them in a shuffled join, with hot pairs dealt to several places.
     """
-    ship_package(docs.sparkSession)
     models = staged(models, "language-models")
-    parts = -(-models.count() // PART) or 1
-    sums, names = [], []
-    for part in range(parts):
-        rows = models.where(F.pmod(F.xxhash64("gram"), F.lit(parts)) == part).sort("gram").toArrow()
-        logs = np.column_stack([rows[c].to_numpy() for c in ("target", "background")])
-        names.append(f"_losses{part}")
-        docs = docs.withColumn(names[-1], _scorer(rows["gram"].to_numpy(), logs)(F.col(text)))
-        sums.append(F.col(names[-1]))
-    n = F.nullif(sums[0]["n"], F.lit(0))
-    target, background = (sum((s[c] for s in sums[1:]), sums[0][c]) / n for c in ("target", "background"))
-    return docs.withColumn(into, F.struct(
-        sums[0]["n"].alias("n_chars"), target.alias("target_loss"), background.alias("background_loss"),
-        (target - background).alias("score"))).drop(*names)
+    size = F.col("target") + F.col("background")
+    every = models.agg(F.sum(size)).first()[0] or 0
+    hot = [r[0] for r in models.where(size > every / HOT).select("pair").collect()]
+    salted = lambda salt: F.xxhash64("pair", salt)
+    spread = F.when(F.col("pair").isin(hot), F.transform(F.sequence(F.lit(0), F.lit(SALTS - 1)), salted)).otherwise(F.array("pair"))
+    models = models.withColumn("place", F.explode(spread)).drop("pair")
+    pair = F.xxhash64("context", "word").alias("pair")
+    found = _pairs(docs, text, wanted).select("doc", *_COUNTS, pair).select("doc", *_COUNTS, F.when(
+        F.col("pair").isin(hot), salted(F.pmod("doc", F.lit(SALTS)).cast("int"))).otherwise(F.col("pair")).alias("place"))
+    own = F.col("doc").bitwiseAND(F.lit(1)) == 0
+
+    def loss(model: str, is_own: Column) -> Column:
+        less = lambda what: F.col(f"{model}{what}") - F.when(is_own, F.col(f"n{what}")).otherwise(0)
+        share = (F.col("target_word") + F.col("background_word")) / (F.col("target_all") + F.col("background_all"))
+        alone = (less("_word") + PRIOR * share) / (less("_all") + PRIOR)
+        chance = (less("") + PRIOR * alone) / (less("_before") + PRIOR)
+        return (F.sum(-F.col("n") * F.log(chance)) / F.sum("n")).alias(f"{model}_loss")
+
+    losses = staged(found.join(models.hint("merge"), "place").groupBy("doc").agg(
+        loss("target", own), loss("background", ~own)), "losses").withColumnRenamed("doc", "_doc")
+    return docs.withColumn("_key", _key(text, wanted)).join(losses.hint("merge"), F.col("_key") == F.col("_doc"), "left").withColumn(into, F.struct(
+        F.size(words(F.col(text))).cast("long").alias("n_words"), "target_loss", "background_loss",
+        (F.col("target_loss") - F.col("background_loss")).alias("score"))).select(*docs.columns, into)
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,5 +134,5 @@ def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
     are always shuffled by id, whatever their size.
     """
     good = read(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id", F.lit(True).alias("wanted")).distinct()
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    return score(docs, learn_models(docs.join(good.hint("merge"), "doc_id", "left")), "found").select("doc_id", "found.*")
+    docs = read(spark, folder, "documents").select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
+    return score(docs, learn_models(docs), "found").select("doc_id", "found.*")
