@@ -155,3 +155,15 @@ def test_personal_data_adds_secrets(spark):
         assert [(s["kind"], s["strict"]) for s in got[i]] == [("secret", False), ("email", True), ("ip", True)]
         assert len(text[got[i][0]["start"]:got[i][0]["end"]]) == 40
     assert pii.train(docs.where(F.col("doc_id") == -3)) is None and pii.train(docs.limit(0)) is None
+
+
+def test_secrets_without_digits_are_found(spark):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+    # made-up credentials
+    rows = [(i, f'set {rng.choice(["password", "api_key"])} = "{word(rng.randint(14, 30))}{i}" and then go on for {i} days') for i in range(80)]
+    field = pii.train(spark.createDataFrame(rows, "id int, text string"))
+    text = 'then password = "correcthorsebattery" is set'
+    docs = spark.createDataFrame([(1, text), (2, "no secret: nothing is set here")], "id int, text string")
+    got = {r["id"]: [(s["kind"], text[s["start"]:s["end"]]) for s in r["found"]] for r in pii.find_personal_data(docs, "found", field=field).collect()}
+    assert got == {1: [("secret", "correcthorsebattery")], 2: []}

@@ -1,8 +1,8 @@
 """Finding personal data and secrets in text.
 
 Strict patterns find e-mail and IP addresses, card and phone numbers. A
-semi-Markov conditional random field then reads the surroundings of digits and
-``@`` signs and adds what the patterns miss, such as access tokens. It scores
+semi-Markov conditional random field then reads the surroundings of digits, ``@``
+signs, assigned secrets and long unbroken tokens, and adds what the patterns miss, such as access tokens. It scores
 whole candidate spans of up to ``LONGEST`` tokens by their features, and
 dynamic programming picks the best division of the tokens into spans with
 their kinds. The field is trained on a sample of the texts, with the strict
@@ -37,6 +37,12 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i)\b(?:token|secret|password|api_?key)\s*[=:]\s*[\"']([^\"'\s]{12,})[\"']")
 _TOKEN = re.compile(r"\S+")
 _MARK = re.compile(r"[0-9@]")
+_NAMED = r"(?i:token|secret|password|api_?key)[\"']?\s*[=:]"
+_LONG = r"[A-Za-z0-9+/_=-]{20}"
+#: What a text must hold to have anything to find, for Spark and Python alike.
+MARKS = f"[0-9@]|{_NAMED}|{_LONG}"
+_OPENS = re.compile(rf"{_NAMED}\s*\S|{_LONG}")
+_ASSIGNED = re.compile(rf"{_NAMED}\s*[\"']?$")
 _EDGE = "\"'.,;:!?()[]{}<>#$%&*|"
 
 Span = tuple[str, int, int]
@@ -70,10 +76,14 @@ def strict_spans(text: str) -> list[Span]:
 
 
 def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of tokens around those with a digit or ``@``, with one more token on either side."""
+    """Runs of tokens around those with a digit or ``@``, assigned secrets and long tokens, with one more token on either side."""
     before, run, open_ = None, [], False
+    opens = _OPENS.finditer(text)
+    at = next(opens, None)
     for m in _TOKEN.finditer(text):
-        if _MARK.search(m[0]):
+        while at and at.end() <= m.start():
+            at = next(opens, None)
+        if _MARK.search(m[0]) or at and at.start() < m.end():
             run += [before] if before and not run else []
             run.append(m.span())
             open_ = True
@@ -97,7 +107,7 @@ def _trim(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-FEATURES = 22
+FEATURES = 24
 
 
 def span_features(text: str, tokens: list[tuple[int, int]], first: int, size: int) -> np.ndarray:
@@ -115,6 +125,7 @@ def span_features(text: str, tokens: list[tuple[int, int]], first: int, size: in
         12 <= n < 20 and letters == 0 and luhn(digits), span.startswith("+"), "(" in span or "-" in span,
         len(span) >= 20 and size == 1, len(span) >= 12 and span.isalnum() and letters > 0 and n > 3,
         "=" in before or ":" in before, marked[0] and marked[-1], all(marked),
+        len(span) >= 12 and size == 1, size == 1 and len(span) >= 12 and bool(_ASSIGNED.search(text[max(0, a - 24):a])),
     ], float)
 
 
@@ -220,7 +231,7 @@ def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]
 def train(docs: DataFrame, text: str = "text") -> SpanField | None:
     """A field trained on a bounded sample; None where the sample shows nothing to learn from."""
     share = min(1.0, TRAINING_DOCS / max(docs.count(), 1))
-    marked = docs.select(F.col(text).alias("text")).sample(share, seed=7).where(F.col("text").rlike("[0-9@]"))
+    marked = docs.select(F.col(text).alias("text")).sample(share, seed=7).where(F.col("text").rlike(MARKS))
     # surroundings of a digit are enough to learn from, so a very long text sends little to the driver
     around = marked.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?:\S{1,80}\s+){0,4}\S{0,80}[0-9@]\S{0,80}(?:\s+\S{1,80}){0,4}"), F.lit(0))).alias("text"))
     rows = around.distinct().orderBy(F.xxhash64("text"), "text").limit(TRAINING_STRETCHES).collect()
@@ -235,8 +246,9 @@ def train(docs: DataFrame, text: str = "text") -> SpanField | None:
 
 
 def added_spans(text: str, known: list[Span], field: SpanField) -> list[Span]:
-    """What the field finds outside the known spans."""
-    found = []
+    """Assigned secrets and what the field finds, outside the known spans."""
+    found = [("secret", *m.span(1)) for m in _SECRET.finditer(text) if not any(k[1] < m.end(1) and k[2] > m.start(1) for k in known)]
+    known = known + found
     for tokens in stretches(text):
         a, b = tokens[0][0], tokens[-1][1]
         near = [k for k in known if k[1] < b and k[2] > a]
@@ -274,8 +286,8 @@ def find_personal_data(docs: DataFrame, into: str, text: str = "text", field: Sp
     spans. Without a trained field only the patterns are used.
     """
     ship_package(docs.sparkSession)
-    # texts without a digit or @ hold nothing to find and needn't reach Python
-    return docs.withColumn(into, _finder(field)(F.when(F.col(text).rlike("[0-9@]"), F.col(text))))
+    # other texts have no stretch and no strict find, so they needn't reach Python
+    return docs.withColumn(into, _finder(field)(F.when(F.col(text).rlike(MARKS), F.col(text))))
 
 
 def _listed(spans: Column) -> Column:
