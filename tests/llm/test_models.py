@@ -167,3 +167,12 @@ def test_secrets_without_digits_are_found(spark):
     docs = spark.createDataFrame([(1, text), (2, "no secret: nothing is set here")], "id int, text string")
     got = {r["id"]: [(s["kind"], text[s["start"]:s["end"]]) for s in r["found"]] for r in pii.find_personal_data(docs, "found", field=field).collect()}
     assert got == {1: [("secret", "correcthorsebattery")], 2: []}
+
+
+def test_rare_examples_are_learned_among_many_numbers(spark):
+    # made-up credentials among plain numbers
+    rows = [(i, " ".join(f"page {i * 50 + j} of the book" for j in range(50))) for i in range(400)]
+    rows += [(1000 + i, f'the token = "{i}f09ab37c{i * 7919}d1e8" ends') for i in range(3)]
+    field = pii.train(spark.createDataFrame(rows, "id int, text string"))
+    text = 'a token = "77b1c09e5fa2d3" here'
+    assert [(k, text[a:b]) for k, a, b in pii.added_spans(text, [], field)] == [("secret", "77b1c09e5fa2d3")]

@@ -5,18 +5,20 @@ semi-Markov conditional random field then reads the surroundings of digits, ``@`
 signs, assigned secrets and long unbroken tokens, and adds what the patterns miss, such as access tokens. It scores
 whole candidate spans of up to ``LONGEST`` tokens by their features, and
 dynamic programming picks the best division of the tokens into spans with
-their kinds. The field is trained on a sample of the texts, with the strict
-patterns' finds and assigned secrets as its examples.
+their kinds. The field is trained on the strict patterns' finds
+and assigned secrets, a bounded number of each kind drawn from all texts.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import read
@@ -25,8 +27,10 @@ from tidemark.session import ship_package
 KINDS = ("email", "ip", "card", "phone", "secret")
 #: Tokens in a span at most.
 LONGEST = 4
-#: Documents, and of these, stretches of tokens that the field is trained on at most.
-TRAINING_DOCS, TRAINING_STRETCHES = 20_000, 600
+#: Stretches that the field is trained on at most: of each kind, and without any.
+TRAINING_EACH, TRAINING_PLAIN = 100, 300
+#: Tokens on either side of an example, and characters of a stretch, in training at most.
+AROUND, TRAINING_CHARS = 4, 2000
 ROUNDS, RATE = 12, 0.3
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
@@ -213,9 +217,50 @@ def all_features(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
     return out
 
 
+def _known(text: str) -> list[Span]:
+    return sorted(strict_spans(text) + [("secret", *m.span(1)) for m in _SECRET.finditer(text)], key=lambda s: s[1:])
+
+
+def _surroundings(text: str) -> Iterator[tuple[int, str]]:
+    """Each known span's number of its kind and the text around it, up to the next known span; 0 for stretches without any."""
+    known, at = _known(text), 0
+    for tokens in stretches(text):
+        starts, plain = [a for a, _ in tokens], True
+        while at < len(known) and known[at][1] < tokens[-1][1]:
+            kind, start, end = known[at]
+            first, last = max(bisect_right(starts, start) - 1, 0), bisect_left(starts, end)
+            low, high = max(first - AROUND, 0), min(last + AROUND, len(tokens))
+            while at and low < first and tokens[low][0] < known[at - 1][2]:
+                low += 1
+            while at + 1 < len(known) and high > last and tokens[high - 1][1] > known[at + 1][1]:
+                high -= 1
+            yield KINDS.index(kind) + 1, text[tokens[low][0]:tokens[high - 1][1]]
+            at, plain = at + 1, False
+        if plain:
+            yield 0, text[starts[0]:tokens[:2 * AROUND][-1][1]]
+
+
+def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each kind, the stretches with the lowest hashes in a task."""
+    drawn: list[dict[str, int]] = [{} for _ in range(len(KINDS) + 1)]
+
+    def lowest(kind: int) -> dict[str, int]:
+        return dict(sorted(drawn[kind].items(), key=lambda x: (x[1], x[0]))[:TRAINING_EACH if kind else TRAINING_PLAIN])
+
+    for batch in batches:
+        for value in batch.column(0):
+            for kind, part in _surroundings(value.as_py()):
+                if len(part) <= TRAINING_CHARS:
+                    drawn[kind][part] = crc32(part.encode("utf-8", "surrogatepass"))
+                    if len(drawn[kind]) > 2000:
+                        drawn[kind] = lowest(kind)
+    rows = [(kind, part, n) for kind in range(len(drawn)) for part, n in lowest(kind).items()]
+    yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(zip(*rows) if rows else ((),) * 3, (pa.int32(), pa.string(), pa.int64()))], names=["kind", "text", "n"])
+
+
 def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
     """Stretches of a text, divided by what the strict patterns and assigned secrets show."""
-    known = strict_spans(text) + [("secret", *m.span(1)) for m in _SECRET.finditer(text)]
+    known = _known(text)
     for tokens in stretches(text):
         spans, at = [], 0
         while at < len(tokens):
@@ -229,12 +274,12 @@ def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]
 
 
 def train(docs: DataFrame, text: str = "text") -> SpanField | None:
-    """A field trained on a bounded sample; None where the sample shows nothing to learn from."""
-    share = min(1.0, TRAINING_DOCS / max(docs.count(), 1))
-    marked = docs.select(F.col(text).alias("text")).sample(share, seed=7).where(F.col("text").rlike(MARKS))
-    # surroundings of a digit are enough to learn from, so a very long text sends little to the driver
-    around = marked.select(F.explode(F.regexp_extract_all("text", F.lit(r"(?:\S{1,80}\s+){0,4}\S{0,80}[0-9@]\S{0,80}(?:\s+\S{1,80}){0,4}"), F.lit(0))).alias("text"))
-    rows = around.distinct().orderBy(F.xxhash64("text"), "text").limit(TRAINING_STRETCHES).collect()
+    """A field trained on a bounded number of stretches of each kind, from all texts; None where no text has an example."""
+    ship_package(docs.sparkSession)
+    drawn = docs.select(F.col(text).alias("text")).where(F.col("text").rlike(MARKS)).mapInArrow(_draw, "kind int, text string, n long").distinct()
+    place = F.row_number().over(Window.partitionBy("kind").orderBy("n", "text"))
+    rows = drawn.withColumn("place", place).where(
+        F.col("place") <= F.when(F.col("kind") > 0, TRAINING_EACH).otherwise(TRAINING_PLAIN)).orderBy("n", "text", "kind").collect()
     examples = [e for r in rows for e in _examples(r["text"])]
     if not any(kind for _, spans in examples for _, _, kind in spans):
         return None
