@@ -176,3 +176,11 @@ def test_rare_examples_are_learned_among_many_numbers(spark):
     field = pii.train(spark.createDataFrame(rows, "id int, text string"))
     text = 'a token = "77b1c09e5fa2d3" here'
     assert [(k, text[a:b]) for k, a, b in pii.added_spans(text, [], field)] == [("secret", "77b1c09e5fa2d3")]
+
+
+def test_numbers_in_many_groups_are_whole_spans():
+    # made-up numbers
+    (_, spans), = pii._examples("call +33 6 12 34 56 78 now")
+    assert spans == [(0, 1, 0), (1, 6, pii.KINDS.index("phone") + 1), (7, 1, 0)]
+    assert not list(pii._examples("call +3 3 6 1 2 3 4 5 6 7 8 9 now"))
+    assert pii.all_features("06 12 34 56 78", [(0, 2), (3, 5), (6, 8), (9, 11), (12, 14)])[0, 4].any()

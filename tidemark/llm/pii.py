@@ -25,8 +25,8 @@ from tidemark.llm.common import read
 from tidemark.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Tokens in a span at most.
-LONGEST = 4
+#: Tokens in a span at most: account numbers in groups of four have up to nine, phone numbers in pairs up to seven.
+LONGEST = 10
 #: Stretches that the field is trained on at most: of each kind, and without any.
 TRAINING_EACH, TRAINING_PLAIN = 100, 300
 #: Tokens on either side of an example, and characters of a stretch, in training at most.
@@ -259,7 +259,7 @@ def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
-    """Stretches of a text, divided by what the strict patterns and assigned secrets show."""
+    """Stretches of a text, divided by what the strict patterns and assigned secrets show; none with a longer find than a span can be."""
     known = _known(text)
     for tokens in stretches(text):
         spans, at = [], 0
@@ -267,10 +267,10 @@ def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]
             start = tokens[at][0]
             hit = next((k for k in known if k[1] < tokens[at][1] and k[2] > start), None)
             size = sum(s < hit[2] and e > hit[1] for s, e in tokens[at:]) if hit else 1
-            size, kind = (size, KINDS.index(hit[0]) + 1) if hit and size <= LONGEST else (1, 0)
-            spans.append((at, size, kind))
+            spans.append((at, size, KINDS.index(hit[0]) + 1 if hit else 0))
             at += size
-        yield all_features(text, tokens), spans
+        if all(size <= LONGEST for _, size, _ in spans):
+            yield all_features(text, tokens), spans
 
 
 def train(docs: DataFrame, text: str = "text") -> SpanField | None:
