@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from tidemark.session import local_session
+from tidemark.session import local_session, shared_dir
 
 
 def data_root() -> str:
@@ -23,10 +22,7 @@ def data_root() -> str:
 def spark():
     s = local_session(cores=8, app="tidemark-tests")
     s.sparkContext.setLogLevel("ERROR")
-    work = tempfile.mkdtemp(prefix="tidemark-tests-")
-    if s.sparkContext.getCheckpointDir() is None:
-        s.sparkContext.setCheckpointDir(work)
-        s.conf.set("spark.checkpoint.dir", work)
+    shared_dir(s)
     yield s
 
 

@@ -10,6 +10,7 @@ from tidemark.operators import forecast as fops
 from tidemark.operators import models as mdl
 from tidemark.plans import forecast as fplans
 from tidemark.plans import promotion, response
+from tidemark.session import shared_dir
 
 
 def test_auc_and_f1_hand_case(spark):
@@ -91,7 +92,7 @@ def test_scores_after_each_round(spark):
 
 
 def test_promotion_laws(spark, sf001):
-    folder, metrics = promotion.promotion_labels_job(spark, sf001, f"{spark.conf.get('spark.checkpoint.dir')}/promotion-test")
+    folder, metrics = promotion.promotion_labels_job(spark, sf001, f"{shared_dir(spark)}/promotion-test")
     labels = spark.read.schema(promotion.LABELS_SCHEMA).option("header", "true").csv(folder)
     test_ids = spark.read.parquet(f"{sf001}/employees_test.parquet").select("employee_id")
     assert labels.count() == test_ids.count() == labels.select("employee_id").distinct().count()

@@ -52,7 +52,6 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
     found = tempfile.mkdtemp(prefix="tidemark-work-")
     sc.setCheckpointDir(found)
-    spark.conf.set("spark.checkpoint.dir", found)
     return found
 
 
