@@ -56,3 +56,9 @@ def read_published(spark: SparkSession, location: str, fmt: str = "parquet", sch
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(latest_run(spark, location))
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """Whether a table was written to ``folder`` as a whole."""
+    fs, path, jvm = _fs(spark, folder)
+    return fs.exists(jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS"))
