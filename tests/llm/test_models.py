@@ -35,31 +35,35 @@ def test_language_on_held_out_texts(spark):
     assert unlearned.where("found.lang <> 'und'").count() == 0
 
 
-def test_losses_match_the_counts_of_all_other_documents(spark, monkeypatch):
-    rows = [(0, "a b a\tb", True), (1, "a b b a  c", False), (2, "é", None), (3, None, True), (4, " ", False), (5, "b a b", True), (6, "a b b a  c", False)]
-    docs = spark.createDataFrame(rows, "id int, text string, wanted boolean")
-    models = lmscore.learn_models(docs)
-    got = {r["id"]: r["found"] for r in lmscore.score(docs, models, "found").collect()}
-    pairs = lambda t: list(zip([None, *(t or "").split()], (t or "").split()))
-    every = Counter(w for _, t, _ in rows for w in (t or "").split())
+@pytest.mark.parametrize("frequent, bucket", [(50_000, 2_000_000), (2, 5), (0, 1)])
+def test_losses_match_the_counts_of_all_other_documents(spark, monkeypatch, frequent, bucket):
+    monkeypatch.setattr(lmscore, "FREQUENT", frequent)
+    monkeypatch.setattr(lmscore, "BUCKET", bucket)
+    rows = [(0, "a b a\tb", True, 1), (1, "a b b a  c", False, 2), (2, "é", None, 3), (3, None, True, 4), (4, " ", False, 5),
+            (5, "b a b", True, 6), (6, "a b b a  c", False, None), (7, "b a " * 300 + "zz", None, 8)]
+    docs = spark.createDataFrame(rows, "id int, text string, wanted boolean, target_loss int")
+    result = lmscore.score(docs, "found")
+    assert result.columns == ["id", "text", "wanted", "target_loss", "found"]
+    got = {r["id"]: r["found"] for r in result.collect()}
+    words = lambda t: (t or "").split()
+    grams = {"words": words, "pairs": lambda t: list(zip([None, *words(t)], words(t)))}
+    sizes = {k: sum(len(words(t)) for _, t, w, _ in rows if bool(w) == k) for k in (True, False)}
+    total = sum(sizes.values())
 
     def loss(i, k):
-        count = Counter(p for j, t, w in rows for p in pairs(t) if j != i and bool(w) == k)
-
-        def one(p):
-            share = every[p[1]] / sum(every.values())
-            alone = (sum(n for q, n in count.items() if q[1] == p[1]) + lmscore.PRIOR * share) / (sum(count.values()) + lmscore.PRIOR)
-            return -np.log((count[p] + lmscore.PRIOR * alone) / (sum(n for q, n in count.items() if q[0] == p[0]) + lmscore.PRIOR))
-        return np.mean([one(p) for p in pairs(rows[i][1])])
-
-    for i in (0, 1, 2, 5, 6):
-        assert got[i]["n_words"] == len(rows[i][1].split())
+        losses = []
+        for of in grams.values():
+            different = len({g for _, t, _, _ in rows for g in of(t)})
+            count = Counter(g for j, t, w, _ in rows for g in of(t) if j != i and bool(w) == k)
+            losses += [-np.log((count[g] * total / sizes[k] + lmscore.PRIOR) / (total + lmscore.PRIOR * different)) for g in of(rows[i][1])]
+        return np.mean(losses)
+
+    for i in (0, 1, 2, 5, 6, 7):
+        assert got[i]["n_words"] == len(words(rows[i][1]))
         assert got[i]["target_loss"] == pytest.approx(loss(i, True))
         assert got[i]["score"] == pytest.approx(loss(i, True) - loss(i, False))
     assert got[3]["score"] is None and got[4]["n_words"] == 0 and got[4]["score"] is None
-    monkeypatch.setattr(lmscore, "HOT", 1)
-    cold = {r["id"]: r["found"]["score"] for r in lmscore.score(docs, models, "found").collect()}
-    assert cold == {i: r["score"] and pytest.approx(r["score"]) for i, r in got.items()}
+    assert lmscore.score(docs.limit(0), "found").collect() == []
 
 
 def test_word_order_tells_documents_apart(spark):
@@ -67,7 +71,7 @@ def test_word_order_tells_documents_apart(spark):
     # both sides have the same words, in pairs of opposite order
     rows = [(i, " ".join(rng.choice(["ab cd", "ef gh"] if i % 2 else ["cd ab", "gh ef"]) + " ." for _ in range(40)), i % 4 == 1) for i in range(80)]
     docs = spark.createDataFrame(rows, "id int, text string, wanted boolean")
-    got = {r["id"]: r["found"]["score"] for r in lmscore.score(docs, lmscore.learn_models(docs), "found").collect()}
+    got = {r["id"]: r["found"]["score"] for r in lmscore.score(docs, "found").collect()}
     assert max(got[i] for i in got if i % 2) < min(got[i] for i in got if not i % 2)
 
 

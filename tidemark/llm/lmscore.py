@@ -1,10 +1,16 @@
 """Scoring documents by the difference of two language models.
 
 A target model is learned from wanted documents and a background model from
-all others. Both give the chance of each word after the word before it, over
-one shared vocabulary with the same smoothing. A document's score is the mean
-over its words of the target model's loss less the background model's: the
-lower it is, the more the document resembles the target.
+all others. Each gives the chance of every word, alone and together with the
+word before it, over one shared vocabulary; counts are scaled so that both
+models have the same size. A document's score is the mean over its words of the
+target model's loss less the background model's: the lower it is, the more the
+document resembles the target.
+
+Words and pairs are numbered by hashes. The most frequent ones, a bounded number,
+are counted first, and every task has their counts. All others are dealt out by
+hash, packed in arrays, to tasks that count each one over all documents and give
+every document its part of the losses.
 """
 
 from __future__ import annotations
@@ -13,51 +19,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read, staged, words
-from tidemark.llm.grams import runs
+from tidemark.llm.common import count_words, read, staged
+from tidemark.llm.grams import pieces, runs
 from tidemark.session import ship_package
 
-#: Weight of a word's frequency in a model against its counts after another word, and of that in all texts against that in the model.
-PRIOR = 50.0
-#: A word pair with more than one in so many of all pairs is hot, and dealt to ``SALTS`` places in joins.
-HOT, SALTS = 1000, 32
-#: Words that are counted at once; a longer text is taken alone.
-PIECE_WORDS = 500_000
-_START = 0
-_COUNTS = ("n", "n_before", "n_word", "n_all")
+#: What is added to each count, once both models are scaled to the size of the corpus.
+PRIOR = 20.0
+#: Words and pairs whose counts every task has, chosen from so many documents at most.
+FREQUENT, SAMPLE = 50_000, 20_000
+#: Different words and pairs of documents that are counted at once.
+BUCKET = 2_000_000
 
+_PACKED = "bucket int, keys binary, counts binary, docs binary, sizes binary"
+_LOW = np.uint64(2 ** 47 - 1)
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct word pairs with counts: of the pair, its first word, its second word and all words."""
+
+def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's different words and pairs: number of the text, key and count; and the number of words in each text.
+
+    The lowest bit of a key tells pairs from words.
+    """
+    split = [t.split() for t in texts]
+    sizes = np.array([len(s) for s in split], np.int64)
+    table: dict[bytes, int] = {}
+    code = np.array([table.setdefault(w, len(table)) for s in split for w in s], np.int64)
+    if not len(code):
+        return (np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), sizes)
+    text, width = np.repeat(np.arange(len(split)), sizes), len(table) + 1
+    hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in table] + [0], np.uint64)  # the last stands before each text
+    before = np.concatenate(([width - 1], code[:-1]))
+    before[runs(text)[1]] = width - 1
+    word, n_word = np.unique(text * width + code, return_counts=True)
+    pair, n_pair = np.unique((text * width + before) * width + code, return_counts=True)
+    of_pair, pair = np.divmod(pair, width * width)
+    left, right = hashes[pair // width], hashes[pair % width]
+    mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + right
+    mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    kind = np.uint64(1)
+    keys = np.concatenate((hashes[word % width] & ~kind, mixed ^ (mixed >> np.uint64(32)) | kind))
+    return np.concatenate((word // width, of_pair)), keys, np.concatenate((n_word, n_pair)), sizes
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """The documents' keys, and the grams of their texts, some documents at a time."""
     for batch in batches:
-        ids, lists = batch.column(0).to_numpy(), batch.column(1)
-        ends, at = lists.offsets.to_numpy().astype(np.int64), 0
-        every = lists.values.to_numpy()
-        while at < len(ids):
-            to = max(at + 1, int(np.searchsorted(ends, ends[at] + PIECE_WORDS, "right")) - 1)
-            word = every[ends[at]:ends[to]]
-            doc = np.repeat(np.arange(at, to), np.diff(ends[at:to + 1]))
-            context = np.concatenate(([_START], word[:-1]))[:len(word)]
-            context[runs(doc)[1]] = _START
-            at = to
-            if not len(word):
-                continue
-            order = np.lexsort((word, doc))
-            starts = np.flatnonzero(np.concatenate(([True], (doc[order][1:] != doc[order][:-1]) | (word[order][1:] != word[order][:-1]))))
-            same, sizes = np.empty(len(word), np.int64), np.diff(ends)
-            same[order] = np.repeat(np.diff(np.append(starts, len(word))), np.diff(np.append(starts, len(word))))
-            order = np.lexsort((word, context, doc))
-            doc, context, word, same = doc[order], context[order], word[order], same[order]
-            other = np.concatenate(([True], (doc[1:] != doc[:-1]) | (context[1:] != context[:-1])))
-            new = other | np.concatenate(([True], word[1:] != word[:-1]))
-            first = np.flatnonzero(new)
-            before = np.diff(np.append(np.flatnonzero(other), len(word)))[np.cumsum(other)[first] - 1]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (ids[doc[first]], context[first], word[first], np.diff(np.append(first, len(word))), before, same[first], sizes[doc[first]])],
-                names=["doc", "context", "word", *_COUNTS])
+        for a, b in pieces(batch.column(1)):
+            yield (batch.column(0)[a:b].to_numpy(), *_grams([t.as_py() or b"" for t in batch.column(1)[a:b].cast(pa.binary())]))
 
 
 def _key(text: str, wanted: str) -> Column:
@@ -66,65 +77,149 @@ def _key(text: str, wanted: str) -> Column:
     return F.shiftleft(F.xxhash64(text), 1).bitwiseOR(F.when(side, 0).otherwise(1).cast("long"))
 
 
-def _pairs(docs: DataFrame, text: str, wanted: str) -> DataFrame:
-    ship_package(docs.sparkSession)
-    rows = docs.where(F.col(text).isNotNull()).select(_key(text, wanted), F.transform(words(F.col(text)), lambda w: F.xxhash64(w)))
-    return rows.mapInArrow(_count, "doc long, context long, word long, n long, n_before long, n_word long, n_all long").withColumn(
-        "wanted", F.col("doc").bitwiseAND(F.lit(1)) == 0)
-
-
-def learn_models(docs: DataFrame, text: str = "text", wanted: str = "wanted") -> DataFrame:
-    """Counts of both models for each word pair of the corpus.
-
-    Rows have ``pair`` and, for each model, the counts of the pair, of its
-    first word (``_before``), of its second word (``_word``) and of all words
-    (``_all``). Every document counts, in the target model where ``wanted`` is
-    true, else in the background model.
-    """
-    n = F.col("n")
-    pairs = staged(_pairs(docs, text, wanted).groupBy("context", "word").agg(
-        F.sum(F.when(F.col("wanted"), n).otherwise(0)).alias("target"),
-        F.sum(F.when(F.col("wanted"), 0).otherwise(n)).alias("background")), "pair-counts")
-    sums = lambda end: [F.coalesce(F.sum(k), F.lit(0)).alias(f"{k}{end}") for k in ("target", "background")]
-    every = pairs.agg(*sums("_all")).first().asDict()
-    return pairs.join(pairs.groupBy("context").agg(*sums("_before")), "context").join(
-        pairs.groupBy("word").agg(*sums("_word")), "word").withColumn("pair", F.xxhash64("context", "word")).drop(
-        "context", "word").withColumns({k: F.lit(v).cast("long") for k, v in every.items()})
-
-
-def score(docs: DataFrame, models: DataFrame, into: str, text: str = "text", wanted: str = "wanted") -> DataFrame:
+def _frequent(docs: DataFrame, text: str) -> np.ndarray:
+    """Keys of the words and pairs that most documents of a sample hold, sorted."""
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, keys, _, _ in _texts(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["key"])
+
+    rows = docs.select(F.lit(0), text).where(F.col(text).isNotNull())
+    sample = rows.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=7)
+    found = sample.mapInArrow(distinct, "key long").groupBy("key").count().orderBy(F.desc("count"), "key").limit(FREQUENT).toArrow()
+    return np.sort(found["key"].to_numpy().view(np.uint64))
+
+
+def _counts(rows: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Target and background counts of all frequent keys, and of all words."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, len(frequent) + 1), np.int64)
+        for docs, text, keys, n, sizes in _texts(batches):
+            place = np.searchsorted(frequent, keys)
+            known = np.flatnonzero(np.append(frequent, np.uint64(0))[place] == keys) if len(frequent) else np.zeros(0, np.int64)
+            side = (docs & 1)[text[known]]
+            for k in (0, 1):
+                total[k, :-1] += np.bincount(place[known][side == k], n[known][side == k], len(frequent)).astype(np.int64)
+                total[k, -1] += sizes[(docs & 1) == k].sum()
+        seen = np.flatnonzero(total.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])], names=["place", "target", "background"])
+
+    found = rows.mapInArrow(count, "place long, target long, background long").groupBy("place").agg(
+        F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
+    total = np.zeros((2, len(frequent) + 1), np.int64)
+    total[:, found["place"].to_numpy()] = found["target"].to_numpy(), found["background"].to_numpy()
+    return total[:, :-1], total[:, -1]
+
+
+def _gain(counts: np.ndarray, n: np.ndarray, side: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """For both models, what ``n`` words lose less than unseen ones would; a document's own counts are left out of its model."""
+    rest = counts - np.stack((np.where(side == 0, n, 0), np.where(side == 1, n, 0)))
+    return n * np.log1p(rest * scale[:, None] / PRIOR)
+
+
+def _packed(rows: DataFrame, frequent: np.ndarray, counts: np.ndarray, scale: np.ndarray, buckets: int) -> DataFrame:
+    """The other words and pairs, a row for each bucket and some documents, and rows with the documents' gains so far."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, (docs, text, keys, n, sizes) in enumerate(_texts(batches)):
+            place = np.searchsorted(frequent, keys)
+            known = np.append(frequent, np.uint64(0))[place] == keys if len(frequent) else np.zeros(len(keys), bool)
+            at = np.flatnonzero(known)
+            gains = _gain(counts[:, place[at]], n[at], (docs & 1)[text[at]], scale)
+            sums = np.stack([*(np.bincount(text[at], g, len(docs)) for g in gains), sizes]).astype(np.float64)
+            out = [(turn % buckets, None, None, docs.tobytes(), sums.tobytes())]
+            text, keys, n = text[~known], keys[~known], n[~known]
+            bucket, rest = (keys >> np.uint64(1)) % np.uint64(buckets), (keys >> np.uint64(1)) // np.uint64(buckets)
+            order = np.lexsort((text, bucket))
+            text, n, bucket = text[order], n[order], bucket[order]
+            # the bucket and 47 more bits tell keys apart
+            short = ((rest & _LOW) << np.uint64(1) | keys & np.uint64(1))[order].view(np.uint8).reshape(-1, 8)[:, :6]
+            found, starts = runs(bucket)
+            for b, start, end in zip(found.tolist(), starts, np.append(starts[1:], len(bucket))):
+                own, first = runs(text[start:end])
+                out.append((b, short[start:end].tobytes(), n[start:end].astype(np.uint32).tobytes(), docs[own].tobytes(),
+                            np.diff(np.append(first, end - start)).astype(np.uint32).tobytes()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), *[pa.binary()] * 4))],
+                                             names=["bucket", "keys", "counts", "docs", "sizes"])
+
+    return rows.mapInArrow(pack, _PACKED)
+
+
+def _count_bucket(parts: list[tuple], scale: np.ndarray) -> pa.RecordBatch:
+    """Gains of all documents from the words and pairs of one bucket, and in a row without a document how many of each there are."""
+    keys = [np.frombuffer(p[0], np.uint8).reshape(-1, 6) for p in parts]
+    full = np.zeros((sum(map(len, keys)), 8), np.uint8)
+    full[:, :6] = np.concatenate(keys)
+    n = np.concatenate([np.frombuffer(p[1], np.uint32) for p in parts]).astype(np.int64)
+    docs = np.concatenate([np.repeat(np.frombuffer(p[2], np.int64), np.frombuffer(p[3], np.uint32)) for p in parts])
+    order = np.argsort(full.view(np.uint64)[:, 0])
+    n, docs = n[order], docs[order]
+    found, starts = runs(full.view(np.uint64)[:, 0][order])
+    sizes = np.diff(np.append(starts, len(n)))
+    counts = np.stack([np.repeat(np.add.reduceat(np.where((docs & 1) == k, n, 0), starts), sizes) for k in (0, 1)])
+    shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
+    own, place = np.unique(docs[shared], return_inverse=True)
+    gains = _gain(counts[:, shared], n[shared], (docs & 1)[shared], scale)
+    sums = [np.append(np.bincount(place, g, len(own)), 0.0) for g in gains]
+    pairs = int((found & np.uint64(1)).sum())
+    none = np.zeros(len(own))
+    return _gains(pa.array(np.append(own, 0), mask=np.append(none, 1).astype(bool)), *sums, np.append(none, len(found) - pairs), np.append(none, pairs))
+
+
+def _gains(doc, target, background, words, pairs) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*map(pa.array, (doc, target, background, words, pairs))], names=["doc", "target", "background", "words", "pairs"])
+
+
+def _unpacked(packed: DataFrame, scale: np.ndarray) -> DataFrame:
+    """Each document's gains and, in ``words``, its size, in several rows; one bucket is in memory at a time."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, last = [], None
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if row[0] != last and parts:
+                    yield _count_bucket(parts, scale)
+                    parts = []
+                last = row[0]
+                if row[1] is None:
+                    docs, sums = np.frombuffer(row[3], np.int64), np.frombuffer(row[4]).reshape(3, -1)
+                    yield _gains(docs, *sums, np.zeros(len(docs)))
+                else:
+                    parts.append(row[1:])
+        if parts:
+            yield _count_bucket(parts, scale)
+
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        count, "doc long, target double, background double, words double, pairs double")
+
+
+def score(docs: DataFrame, into: str, text: str = "text", wanted: str = "wanted") -> DataFrame:
     """Add column ``into``: ``n_words``, mean ``target_loss`` and ``background_loss``, and ``score``, their difference.
 
-    ``docs`` are those that the models were learned from. A document's own
-    counts are left out of the model that it is in, else rare words would tell
-    that model's documents from all others. Losses are in nats for each word. A text
-    without words has null losses. The models stay a table: word pairs meet
-    them in a shuffled join, with hot pairs dealt to several places.
+    Every document counts: in the target model where ``wanted`` is true, else in
+    the background model. A document's own counts are left out of the model that
+    it is in, else rare words would tell that model's documents from all others.
+    Losses are in nats for each word, half of them for the word alone and half
+    for the pair that it ends. A text without words has null losses; repeated
+    rows each count and get equal losses; an empty table stays empty, and a
+    column named ``into`` is replaced. A text of any length is taken whole.
     """
-    models = staged(models, "language-models")
-    size = F.col("target") + F.col("background")
-    every = models.agg(F.sum(size)).first()[0] or 0
-    hot = [r[0] for r in models.where(size > every / HOT).select("pair").collect()]
-    salted = lambda salt: F.xxhash64("pair", salt)
-    spread = F.when(F.col("pair").isin(hot), F.transform(F.sequence(F.lit(0), F.lit(SALTS - 1)), salted)).otherwise(F.array("pair"))
-    models = models.withColumn("place", F.explode(spread)).drop("pair")
-    pair = F.xxhash64("context", "word").alias("pair")
-    found = _pairs(docs, text, wanted).select("doc", *_COUNTS, pair).select("doc", *_COUNTS, F.when(
-        F.col("pair").isin(hot), salted(F.pmod("doc", F.lit(SALTS)).cast("int"))).otherwise(F.col("pair")).alias("place"))
-    own = F.col("doc").bitwiseAND(F.lit(1)) == 0
-
-    def loss(model: str, is_own: Column) -> Column:
-        less = lambda what: F.col(f"{model}{what}") - F.when(is_own, F.col(f"n{what}")).otherwise(0)
-        share = (F.col("target_word") + F.col("background_word")) / (F.col("target_all") + F.col("background_all"))
-        alone = (less("_word") + PRIOR * share) / (less("_all") + PRIOR)
-        chance = (less("") + PRIOR * alone) / (less("_before") + PRIOR)
-        return (F.sum(-F.col("n") * F.log(chance)) / F.sum("n")).alias(f"{model}_loss")
-
-    losses = staged(found.join(models.hint("merge"), "place").groupBy("doc").agg(
-        loss("target", own), loss("background", ~own)), "losses").withColumnRenamed("doc", "_doc")
-    return docs.withColumn("_key", _key(text, wanted)).join(losses.hint("merge"), F.col("_key") == F.col("_doc"), "left").withColumn(into, F.struct(
-        F.size(words(F.col(text))).cast("long").alias("n_words"), "target_loss", "background_loss",
-        (F.col("target_loss") - F.col("background_loss")).alias("score"))).select(*docs.columns, into)
+    ship_package(docs.sparkSession)
+    own = [c for c in docs.columns if c != into]
+    keyed = staged(docs.select(*own, _key(text, wanted).alias("_lm_key"), count_words(F.col(text)).alias("_lm_size")), "sided-documents")
+    rows = keyed.where(F.col("_lm_size") > 0).select("_lm_key", text)
+    frequent = _frequent(rows, text)
+    counts, words = _counts(rows, frequent)
+    total = int(words.sum())
+    scale = np.where(words > 0, total / np.maximum(words, 1), 0.0)
+    gains = staged(_unpacked(_packed(rows, frequent, counts, scale, 1 + 2 * total // BUCKET), scale).groupBy("doc").agg(
+        *[F.sum(c).alias(f"_lm_{c}") for c in ("target", "background", "words", "pairs")]), "language-model-gains")
+    different = gains.where("doc is null").select("_lm_words", "_lm_pairs").first() or (0, 0)
+    kinds = [int((frequent & np.uint64(1) == k).sum()) + different[k] for k in (0, 1)]
+    # the loss of a word that neither model has seen
+    unseen = float(np.mean([np.log((total + PRIOR * k) / PRIOR) for k in kinds])) if total else 0.0
+    target, background = (unseen - F.col(f"_lm_{m}") / (2 * F.col("_lm_words")) for m in ("target", "background"))
+    found = keyed.join(gains.where("doc is not null").withColumnRenamed("doc", "_lm_doc").hint("merge"), F.col("_lm_key") == F.col("_lm_doc"), "left")
+    return found.select(*[keyed[c] for c in own], F.struct(
+        F.col("_lm_size").alias("n_words"), target.alias("target_loss"), background.alias("background_loss"),
+        (target - background).alias("score")).alias(into))
 
 
 def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,4 +230,4 @@ def similarity_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     good = read(spark, folder, "labels").where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id", F.lit(True).alias("wanted")).distinct()
     docs = read(spark, folder, "documents").select("doc_id", "text").join(good.hint("merge"), "doc_id", "left")
-    return score(docs, learn_models(docs), "found").select("doc_id", "found.*")
+    return score(docs, "found").select("doc_id", "found.*")
