@@ -39,6 +39,7 @@ def test_language_on_held_out_texts(spark):
 def test_losses_match_the_counts_of_all_other_documents(spark, monkeypatch, frequent, bucket):
     monkeypatch.setattr(lmscore, "FREQUENT", frequent)
     monkeypatch.setattr(lmscore, "BUCKET", bucket)
+    monkeypatch.setattr(lmscore, "LEAST", 2)
     rows = [(0, "a b a\tb", True, 1), (1, "a b b a  c", False, 2), (2, "é", None, 3), (3, None, True, 4), (4, " ", False, 5),
             (5, "b a b", True, 6), (6, "a b b a  c", False, None), (7, "b a " * 300 + "zz", None, 8)]
     docs = spark.createDataFrame(rows, "id int, text string, wanted boolean, target_loss int")

@@ -24,15 +24,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import count_words, read, staged
-from tidemark.llm.grams import pieces, runs
+from tidemark.llm.grams import pieces, runs, summed
 from tidemark.session import ship_package
 
 #: What is added to each count, once both models are scaled to the size of the corpus.
 PRIOR = 20.0
-#: Words and pairs whose counts every task has, chosen from so many documents at most.
-FREQUENT, SAMPLE = 50_000, 20_000
+#: Words and pairs whose counts every task has at most; each is in ``LEAST`` of ``SAMPLE`` documents.
+FREQUENT, LEAST, SAMPLE = 50_000, 10, 20_000
 #: Different words and pairs of documents that are counted at once.
-BUCKET = 2_000_000
+BUCKET = 1_000_000
 
 _PACKED = "bucket int, keys binary, counts binary, docs binary, sizes binary"
 _LOW = np.uint64(2 ** 47 - 1)
@@ -85,7 +85,8 @@ def _frequent(docs: DataFrame, text: str) -> np.ndarray:
 
     rows = docs.select(F.lit(0), text).where(F.col(text).isNotNull())
     sample = rows.sample(min(1.0, SAMPLE / max(docs.count(), 1)), seed=7)
-    found = sample.mapInArrow(distinct, "key long").groupBy("key").count().orderBy(F.desc("count"), "key").limit(FREQUENT).toArrow()
+    often = sample.mapInArrow(distinct, "key long").groupBy("key").count().where(F.col("count") >= LEAST)
+    found = often.orderBy(F.desc("count"), "key").limit(FREQUENT).toArrow()
     return np.sort(found["key"].to_numpy().view(np.uint64))
 
 
@@ -143,8 +144,8 @@ def _packed(rows: DataFrame, frequent: np.ndarray, counts: np.ndarray, scale: np
     return rows.mapInArrow(pack, _PACKED)
 
 
-def _count_bucket(parts: list[tuple], scale: np.ndarray) -> pa.RecordBatch:
-    """Gains of all documents from the words and pairs of one bucket, and in a row without a document how many of each there are."""
+def _count_bucket(parts: list[tuple], scale: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Documents with their gains from the words and pairs of one bucket; the first row counts these, under document 0."""
     keys = [np.frombuffer(p[0], np.uint8).reshape(-1, 6) for p in parts]
     full = np.zeros((sum(map(len, keys)), 8), np.uint8)
     full[:, :6] = np.concatenate(keys)
@@ -156,38 +157,77 @@ def _count_bucket(parts: list[tuple], scale: np.ndarray) -> pa.RecordBatch:
     sizes = np.diff(np.append(starts, len(n)))
     counts = np.stack([np.repeat(np.add.reduceat(np.where((docs & 1) == k, n, 0), starts), sizes) for k in (0, 1)])
     shared = np.flatnonzero(np.repeat(sizes > 1, sizes))
-    own, place = np.unique(docs[shared], return_inverse=True)
     gains = _gain(counts[:, shared], n[shared], (docs & 1)[shared], scale)
-    sums = [np.append(np.bincount(place, g, len(own)), 0.0) for g in gains]
     pairs = int((found & np.uint64(1)).sum())
-    none = np.zeros(len(own))
-    return _gains(pa.array(np.append(own, 0), mask=np.append(none, 1).astype(bool)), *sums, np.append(none, len(found) - pairs), np.append(none, pairs))
+    first = np.array([[0.0, 0.0, 0.0, len(found) - pairs, pairs]])
+    return np.append(0, docs[shared]), np.concatenate((first, np.pad(gains.T, ((0, 0), (0, 3)))))
 
 
-def _gains(doc, target, background, words, pairs) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*map(pa.array, (doc, target, background, words, pairs))], names=["doc", "target", "background", "words", "pairs"])
+def _parts(docs: np.ndarray, sums: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A row for each part of the documents, dealt out by their numbers."""
+    part = (docs >> 1) % parts
+    order = np.argsort(part, kind="stable")
+    found, starts = runs(part[order])
+    rows = [order[a:b] for a, b in zip(starts, np.append(starts[1:], len(order)))]
+    return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array([docs[r].tobytes() for r in rows], pa.binary()),
+                                       pa.array([sums[r].tobytes() for r in rows], pa.binary())], names=["part", "docs", "sums"])
 
 
-def _unpacked(packed: DataFrame, scale: np.ndarray) -> DataFrame:
-    """Each document's gains and, in ``words``, its size, in several rows; one bucket is in memory at a time."""
+def _unpacked(packed: DataFrame, scale: np.ndarray, parts: int) -> DataFrame:
+    """Each document's ``target`` and ``background`` gains and ``size``; document 0 counts ``words`` and ``pairs``.
+
+    One bucket is in memory at a time. A task adds up its documents before it
+    sends them on, and they are added up again part by part.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts, last = [], None
+        waiting, last, docs, sums = [], None, [], []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            if waiting:
+                own, gains = _count_bucket(waiting, scale)
+                docs.append(own)
+                sums.append(gains)
+                waiting.clear()
+            docs[:], sums[:] = ([x] for x in summed(np.concatenate(docs), np.concatenate(sums))) if docs else ([], [])
+            if docs and len(docs[0]) > BUCKET:
+                yield _parts(docs.pop(), sums.pop(), parts)
+
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
-                if row[0] != last and parts:
-                    yield _count_bucket(parts, scale)
-                    parts = []
+                if row[0] != last:
+                    yield from counted()
                 last = row[0]
                 if row[1] is None:
-                    docs, sums = np.frombuffer(row[3], np.int64), np.frombuffer(row[4]).reshape(3, -1)
-                    yield _gains(docs, *sums, np.zeros(len(docs)))
+                    docs.append(np.frombuffer(row[3], np.int64))
+                    sums.append(np.pad(np.frombuffer(row[4]).reshape(3, -1).T, ((0, 0), (0, 2))))
                 else:
-                    parts.append(row[1:])
-        if parts:
-            yield _count_bucket(parts, scale)
+                    waiting.append(row[1:])
+        yield from counted()
+        if docs:
+            yield _parts(docs.pop(), sums.pop(), parts)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, docs, sums = None, [], []
+
+        def added() -> Iterator[pa.RecordBatch]:
+            if docs:
+                own, total = summed(np.concatenate(docs), np.concatenate(sums))
+                yield pa.RecordBatch.from_arrays([pa.array(own), *map(pa.array, total.T.copy())], names=["doc", "target", "background", "size", "words", "pairs"])
+                docs.clear()
+                sums.clear()
+
+        for batch in batches:
+            for part, own, total in zip(*(c.to_pylist() for c in batch.columns)):
+                if part != last:
+                    yield from added()
+                last = part
+                docs.append(np.frombuffer(own, np.int64))
+                sums.append(np.frombuffer(total).reshape(-1, 5))
+        yield from added()
 
-    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        count, "doc long, target double, background double, words double, pairs double")
+    found = packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(count, "part int, docs binary, sums binary")
+    return found.repartition("part").sortWithinPartitions("part").mapInArrow(
+        add, "doc long, target double, background double, size double, words double, pairs double")
 
 
 def score(docs: DataFrame, into: str, text: str = "text", wanted: str = "wanted") -> DataFrame:
@@ -209,14 +249,15 @@ def score(docs: DataFrame, into: str, text: str = "text", wanted: str = "wanted"
     counts, words = _counts(rows, frequent)
     total = int(words.sum())
     scale = np.where(words > 0, total / np.maximum(words, 1), 0.0)
-    gains = staged(_unpacked(_packed(rows, frequent, counts, scale, 1 + 2 * total // BUCKET), scale).groupBy("doc").agg(
-        *[F.sum(c).alias(f"_lm_{c}") for c in ("target", "background", "words", "pairs")]), "language-model-gains")
-    different = gains.where("doc is null").select("_lm_words", "_lm_pairs").first() or (0, 0)
-    kinds = [int((frequent & np.uint64(1) == k).sum()) + different[k] for k in (0, 1)]
+    buckets = 1 + 2 * total // BUCKET
+    gains = staged(_unpacked(_packed(rows, frequent, counts, scale, buckets), scale, buckets), "language-model-gains")
+    different = gains.agg(F.sum("words"), F.sum("pairs")).first()
+    kinds = [int((frequent & np.uint64(1) == k).sum()) + (different[k] or 0) for k in (0, 1)]
     # the loss of a word that neither model has seen
     unseen = float(np.mean([np.log((total + PRIOR * k) / PRIOR) for k in kinds])) if total else 0.0
+    gains = gains.where("size > 0").select(*[F.col(c).alias(f"_lm_{c}") for c in ("doc", "target", "background")], F.col("size").alias("_lm_words"))
     target, background = (unseen - F.col(f"_lm_{m}") / (2 * F.col("_lm_words")) for m in ("target", "background"))
-    found = keyed.join(gains.where("doc is not null").withColumnRenamed("doc", "_lm_doc").hint("merge"), F.col("_lm_key") == F.col("_lm_doc"), "left")
+    found = keyed.join(gains.hint("merge"), F.col("_lm_key") == F.col("_lm_doc"), "left")
     return found.select(*[keyed[c] for c in own], F.struct(
         F.col("_lm_size").alias("n_words"), target.alias("target_loss"), background.alias("background_loss"),
         (target - background).alias("score")).alias(into))
