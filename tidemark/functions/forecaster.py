@@ -13,7 +13,7 @@ product inside a Spark task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -27,6 +27,8 @@ class ForecastSettings:
     changepoint_scale: float = 0.05
     yearly_order: int = 10
     seasonality_scale: float = 10.0
+    #: Further scales for the slope changes; the fits of all are averaged.
+    other_scales: tuple[float, ...] = ()
     noise_scale: float = 0.1
     interval_z: float = 1.2816  # 80% normal interval
 
@@ -36,8 +38,25 @@ def _fourier(days: np.ndarray, order: int) -> np.ndarray:
     return np.hstack([np.sin(x), np.cos(x)])
 
 
+def fit_average(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray, s: ForecastSettings) -> dict[str, np.ndarray]:
+    """The mean of the fits of all scales, each weighted by how probable it makes the history (``weights``).
+
+    How freely the trend may bend is thus learned from each series. The
+    interval holds both the noise and how far the fits lie apart.
+    """
+    scales = (s.changepoint_scale, *s.other_scales)
+    fits = [fit_predict(hist_days, hist_y, out_days, replace(s, changepoint_scale=c)) for c in scales]
+    evidence = np.array([f["evidence"] for f in fits])
+    weights = np.exp(evidence - evidence.max())
+    weights /= weights.sum()
+    out = {k: sum(w * f[k] for w, f in zip(weights, fits)) for k in ("yhat", "trend", "yearly")}
+    spread = sum(w * (((f["yhat_upper"] - f["yhat"]) / s.interval_z) ** 2 + (f["yhat"] - out["yhat"]) ** 2) for w, f in zip(weights, fits))
+    half = s.interval_z * np.sqrt(spread)
+    return out | {"yhat_lower": out["yhat"] - half, "yhat_upper": out["yhat"] + half, "weights": weights}
+
+
 def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray, s: ForecastSettings) -> dict[str, np.ndarray]:
-    """Fit on (days, y) and return yhat, bounds, trend and yearly at ``out_days``.
+    """Fit on (days, y) and return yhat, bounds, trend and yearly at ``out_days``, and the fit's log evidence.
 
     Days are integer day numbers. A series with fewer than two points gets
     its mean (zero if empty) everywhere, with no seasonality.
@@ -47,7 +66,7 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     if n < 2:
         level = float(np.mean(hist_y)) if n else 0.0
         flat = np.full(m, level)
-        return {"yhat": flat, "yhat_lower": flat.copy(), "yhat_upper": flat.copy(), "trend": flat.copy(), "yearly": np.zeros(m)}
+        return {"yhat": flat, "yhat_lower": flat.copy(), "yhat_upper": flat.copy(), "trend": flat.copy(), "yearly": np.zeros(m), "evidence": 0.0}
     order = np.argsort(hist_days)
     hd, hy = hist_days[order].astype(float), hist_y[order].astype(float)
     t0, span = hd[0], max(hd[-1] - hd[0], 1.0)
@@ -76,7 +95,10 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
             np.full(se_h.shape[1], noise / s.seasonality_scale**2),
         ]
     )
-    beta = np.linalg.solve(x.T @ x + np.diag(pen), x.T @ y)
+    precision = x.T @ x + np.diag(pen)
+    beta = np.linalg.solve(precision, x.T @ y)
+    # log probability of y under the prior, but for terms that no scale changes
+    evidence = -0.5 * ((y @ y - (x.T @ y) @ beta) / noise + np.linalg.slogdet(precision)[1] - np.log(pen).sum())
     resid = y - x @ beta
     sigma = float(np.sqrt(np.sum(resid**2) / max(n - 1, 1)))
     tr_o, se_o = design(out_days)
@@ -92,4 +114,5 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
         "yhat_upper": (yhat + half) * scale,
         "trend": trend * scale,
         "yearly": yearly * scale,
+        "evidence": float(evidence),
     }

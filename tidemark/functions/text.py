@@ -27,13 +27,12 @@ GREETING_WORDS = ("dear", "hi", "avians")
 
 
 # Characters that get a space on either side before a text is split into words.
-PUNCTUATION = ". , ! # ? ( ) = < > * / & } ~ ^ @ | {"
+PUNCTUATION = ".,!#?()=<>*/&}~^@|{"
 
 
 def normalize_punctuation(text: Column | str) -> Column:
     """Set punctuation apart from words and squeeze runs of white space to one space."""
-    marks = "".join(PUNCTUATION.split())
-    spaced = F.regexp_replace(F.regexp_replace(col_(text), r"\.+", ". "), f"[{marks}]", " $0 ")
+    spaced = F.regexp_replace(F.regexp_replace(col_(text), r"\.+", ". "), f"[{PUNCTUATION}]", " $0 ")
     return F.regexp_replace(spaced, r"(?U)\s{2,}", " ")
 
 

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.booster import BoostSettings, boost_many
-from tidemark.functions.forecaster import ForecastSettings, fit_predict
+from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_predict
 from tidemark.session import ship_package
 
 KEY = "Product_Key"
 EPOCH = np.datetime64("1970-01-01", "D")
 
-# The two baseline fits: a stiff trend and a flexible one.
+# The two baseline fits: one with a stiff trend, and an average over trends that may bend more or less.
 FIRST_FIT = ForecastSettings(changepoint_scale=0.05)
-SECOND_FIT = ForecastSettings(changepoint_scale=0.5)
+SECOND_FIT = ForecastSettings(changepoint_scale=0.5, other_scales=(0.005, 0.05, 0.15, 1.5))
 
 BASELINE_SCHEMA = (
     "Product_Key string, ds date, yhat1 double, yhat2 double, yhat_lower double, "
@@ -42,7 +42,7 @@ def _baseline_group(pdf: pd.DataFrame) -> pd.DataFrame:
     hd, hy = _days(hist["ds"]), hist["Sales"].to_numpy(dtype=float)
     od = _days(pdf["ds"])
     first = fit_predict(hd, hy, od, FIRST_FIT)
-    second = fit_predict(hd, hy, od, SECOND_FIT)
+    second = fit_average(hd, hy, od, SECOND_FIT)
     return pd.DataFrame(
         {
             KEY: pdf[KEY].to_numpy(),
@@ -91,7 +91,8 @@ def backtest(sales: DataFrame, cutoffs: Sequence[int], weeks: int) -> DataFrame:
             past = (dates < cutoff) & ~np.isnan(known)
             ahead = (dates >= cutoff) & (dates < cutoff + weeks)
             if past.any() and ahead.any():
-                first, second = (fit_predict(days[past], known[past], days[ahead], s)["yhat"] for s in (FIRST_FIT, SECOND_FIT))
+                first, second = (fit(days[past], known[past], days[ahead], s)["yhat"]
+                                 for fit, s in ((fit_predict, FIRST_FIT), (fit_average, SECOND_FIT)))
                 rows = pdf[ahead]
                 found.append(pd.DataFrame({
                     KEY: rows[KEY], "cutoff": cutoff, "Date": rows["Date"], "lead": rows["Date"] - cutoff + 1, "Sales": rows["Sales"],

@@ -4,13 +4,16 @@ Labelled employees are split by a hash of their id into train (63%),
 evaluation (27%) and validation (10%). A boosted-tree classifier learns on
 train, with evaluation rows deciding when boosting stops; validation rows
 are only measured. Age, length of service and training score are numeric;
-every other column is categorical, indexed on the training rows.
+every other column is categorical. Its values are numbered on the training
+rows, or, where there are too many for a tree to sort, replaced by how often
+training rows with that value are promoted, without the row's own fold.
 """
 
 from __future__ import annotations
 
 import logging
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.hashing import fold_of
 from tidemark.operators import encoding as enc
 from tidemark.operators import models as mdl
 from tidemark.session import job_dir
@@ -36,6 +40,12 @@ CATEGORICAL = (
 # Probability thresholds for a positive label: evaluation, validation and export.
 EVALUATION_THRESHOLD, VALIDATION_THRESHOLD, EXPORT_THRESHOLD = 0.26, 0.291, 0.296
 
+#: Categories with more values than this are replaced by their promotion rate.
+MANY_VALUES = 60
+#: Rows at the overall rate that are added to each value's own, so that rare values stay near it.
+RATE_PRIOR = 20
+RATE_FOLDS = 5
+
 GBT_PARAMS = dict(maxIter=60, stepSize=0.1, maxDepth=5, maxBins=64, subsamplingRate=0.8, seed=123)
 
 
@@ -50,11 +60,39 @@ def feature_names() -> list[str]:
     return [*NUMERIC, *CATEGORICAL]
 
 
-def encoders() -> Pipeline:
-    """Turns prepared rows into feature vectors; fitted on the training split only."""
+def wide_categories(train: DataFrame) -> list[str]:
+    counts = train.agg(*[F.count_distinct(f"{c}_cat").alias(c) for c in CATEGORICAL]).first()
+    return [c for c in CATEGORICAL if counts[c] > MANY_VALUES]
+
+
+def with_rates(rows: DataFrame, train: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``<column>_idx``, the promotion rate of training rows with the same value, for each of ``columns``.
+
+    A training row's own fold is left out, so its label is never part of its
+    features. Values without such rows get the overall rate.
+    """
+    if not columns:
+        return rows
+    overall = train.agg(F.avg(LABEL)).first()[0] or 0.0
+    learns = F.coalesce(F.col("split") == "train", F.lit(False)) if "split" in rows.columns else F.lit(False)
+    rows = rows.withColumn("_fold", F.when(learns, fold_of("rates", ID, RATE_FOLDS)).otherwise(-1))
+    for c in columns:
+        counts = train.groupBy(F.col(f"{c}_cat").alias("_value"), fold_of("rates", ID, RATE_FOLDS).alias("_in")).agg(
+            F.sum(LABEL).alias("_hits"), F.count(LABEL).alias("_rows"))
+        folds = F.explode(F.array(*map(F.lit, range(-1, RATE_FOLDS)))).alias("_without")
+        left = lambda of: F.sum(F.when(F.col("_in") != F.col("_without"), F.col(of)).otherwise(0))
+        rates = counts.select("*", folds).groupBy("_value", "_without").agg(
+            ((left("_hits") + RATE_PRIOR * overall) / (left("_rows") + RATE_PRIOR)).alias("_rate"))
+        rows = rows.join(rates, (F.col(f"{c}_cat") == F.col("_value")) & (F.col("_fold") == F.col("_without")), "left").withColumn(
+            f"{c}_idx", F.coalesce("_rate", F.lit(overall))).drop("_value", "_without", "_rate")
+    return rows.drop("_fold")
+
+
+def encoders(wide: Sequence[str] = ()) -> Pipeline:
+    """Turns prepared rows into feature vectors; fitted on the training split only. ``wide`` categories have their rates already."""
     indexers = [
         StringIndexer(inputCol=f"{c}_cat", outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
+        for c in CATEGORICAL if c not in wide
     ]
     assembler = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_idx" for c in CATEGORICAL]], outputCol="features")
     return Pipeline(stages=[*indexers, assembler])
@@ -77,24 +115,24 @@ class PromotionFit:
 def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
     """Fit on ``train``, keep as many rounds as suit ``evaluation`` best; score all labelled and test rows.
 
-    All rounds are run and their loss on the evaluation split is compared.
-    Boosting is repeatable, so fitting again with the best number of rounds
-    gives the same trees up to there.
+    All rounds are run once, and the trees up to the round with the least loss
+    on the evaluation split are kept.
     """
     labelled = enc.random_split(prepare(read_table(spark, base_dir, "employees")), ID).cache()
     train = labelled.where(F.col("split") == "train")
-    encoded = encoders().fit(train)
+    wide = wide_categories(train)
+    encoded = encoders(wide).fit(with_rates(train, train, wide))
     gbt = GBTClassifier(labelCol=LABEL, featuresCol="features", **GBT_PARAMS)
-    rows = encoded.transform(train).select("features", LABEL).cache()
+    rated = with_rates(labelled, train, wide)
+    rows = encoded.transform(rated.where(F.col("split") == "train")).select("features", LABEL).cache()
     model = gbt.fit(rows)
-    losses = model.evaluateEachIteration(encoded.transform(labelled.where(F.col("split") == "evaluation")))
-    best = losses.index(min(losses)) + 1
-    if best < len(losses):
-        model = gbt.copy({gbt.maxIter: best}).fit(rows)
     rows.unpersist()
+    losses = model.evaluateEachIteration(encoded.transform(rated.where(F.col("split") == "evaluation")))
+    model = mdl.first_rounds(model, losses.index(min(losses)) + 1)
     whole = PipelineModel([*encoded.stages, model])
-    scored = mdl.positive_probability(whole.transform(labelled), "prob")
-    test = mdl.positive_probability(whole.transform(prepare(read_table(spark, base_dir, "employees_test"))), "prob")
+    scored = mdl.positive_probability(whole.transform(rated), "prob")
+    others = with_rates(prepare(read_table(spark, base_dir, "employees_test")), train, wide)
+    test = mdl.positive_probability(whole.transform(others), "prob")
     return PromotionFit(whole, scored, test, labelled, losses)
 
 
