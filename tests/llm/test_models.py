@@ -100,6 +100,21 @@ def test_url_rules_and_model(spark):
     assert urls.judge(rows.limit(0)).count() == 0
 
 
+def test_urls_are_judged_by_their_wording_where_no_path_is_known(spark):
+    rng = random.Random(9)
+
+    def made_up(n, noise):
+        # digits in the path tell blocked URLs, and no two URLs share the first part of their path
+        rows = []
+        for _ in range(n):
+            blocked, name = rng.random() < 0.5, "".join(rng.choices("abcdefgh", k=12))
+            rows.append((f"x://host.net/{name}/{rng.randrange(10**6) if blocked else 'page'}", float(blocked != (rng.random() < noise))))
+        return spark.createDataFrame(rows, "url string, label double")
+
+    new = urls.judge(made_up(400, 0), rules=(), labels=made_up(1500, 0.15)).select("label", "verdict").collect()
+    assert sum((r.verdict == "block") == (r.label == 1) for r in new) / len(new) > 0.9
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}

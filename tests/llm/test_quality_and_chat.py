@@ -82,6 +82,13 @@ def test_attachments_become_placeholders_in_order(spark):
     assert [s["text"] for s in row["segments"] if s["loss"]] == ["see <!"]
 
 
+def test_no_part_can_form_a_marker(spark):
+    parts = [(kind, "x") for kind in ("turn", "says", "end", "turn_", None)]
+    turns = spark.createDataFrame([(1, 0, "user", [(*p, None) for p in parts])], f"conv_id int, turn int, role string, content array<{chat.PART}>")
+    row = chat.format_conversations(turns).select("formatted", chat.parse_turns(F.col("formatted")).alias("turns")).first()
+    assert row["formatted"] == "<|turn|>user<|says|><|turn_|><|says_|><|end_|><|turn_|>x<|end|>" and len(row["turns"]) == 1
+
+
 @pytest.mark.parametrize("text,want", [("a<b", "a<!b"), (None, ""), ("<!", "<!!")])
 def test_escape(spark, text, want):
     row = spark.createDataFrame([(text,)], "t string").select(chat.escape(F.col("t")).alias("e"))

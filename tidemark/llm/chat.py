@@ -59,10 +59,15 @@ def _segment(text: Column, loss: Column, ref: Column | None = None, tokens: Colu
 
 
 def visit(part: Column, learned: Column) -> Column:
-    """The segment of one part; only text is learned, placeholders never are."""
+    """The segment of one part; only text is learned, placeholders never are.
+
+    A placeholder is named after its part's kind. Names of the template's own
+    markers get an underscore, so no part can form a marker.
+    """
     kind = F.coalesce(part["kind"], F.lit("text"))
+    name = F.regexp_replace(F.regexp_replace(kind, r"[^A-Za-z0-9_]", "_"), "^(turn|says|end)$", "$1_")
     return F.when(kind == "text", _segment(escape(part["text"]), learned)).otherwise(
-        _segment(F.concat(F.lit("<|"), F.regexp_replace(kind, r"[^A-Za-z0-9_]", "_"), F.lit("|>")),
+        _segment(F.concat(F.lit("<|"), name, F.lit("|>")),
                  F.lit(False), F.coalesce(part["text"], F.lit("")), _tokens(part)))
 
 

@@ -15,12 +15,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import read
+from tidemark.llm.common import read, staged
 from tidemark.session import ship_package
 
 WINDOW = 10
-#: Benchmark text that one automaton holds; more text takes more scans.
-AUTOMATON_BYTES = 16_000_000
+#: Benchmark text that one automaton holds, in about 500 times as much memory; more text takes more scans.
+AUTOMATON_BYTES = 1_500_000
 
 RESULT = "n_words long, items array<string>, runs array<struct<word:long,words:long,start:long,end:long>>"
 _RUN = pa.struct([("word", pa.int64()), ("words", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
@@ -115,7 +115,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, into: str, text: str = "te
 
     The automaton goes to every task, so its size is bounded: a benchmark of
     over ``block_bytes`` is split by hash, and the documents are scanned once
-    for each part, adding to what earlier scans found.
+    for each part, adding to what earlier scans found. They are written in
+    between, so that a task never holds two automata.
     """
     ship_package(docs.sparkSession)
     benchmark = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("null")).alias("item_id"), "text")
@@ -123,6 +124,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, into: str, text: str = "te
     parts = -(-size // block_bytes) or 1
     docs = docs.withColumn(into, F.lit(None).cast(f"struct<{RESULT.replace(' long', ':long').replace('items ', 'items:').replace('runs ', 'runs:')}>"))
     for part in range(parts):
+        docs = staged(docs, "scanned-documents") if part else docs
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
         docs = docs.withColumn(into, _scanner([tuple(r) for r in rows])(F.col(text), F.col(into)))
     return docs

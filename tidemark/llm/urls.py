@@ -4,7 +4,8 @@ A list of rules decides the URLs it covers. For the others, gradient-boosted
 trees judge lexical features: length, depth, shares of digits, entropy,
 parameters, and how often URLs with the same suffix or first path part were
 blocked. The trees learn from labelled URLs; those that a list decides serve
-as labels where there are no others.
+as labels where there are no others. A labelled URL's own part of the labels is
+left out of its features.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from tidemark.llm.common import let, read, staged
 #: Labelled URLs that the trees learn from at most, drawn at random.
 TRAINING_ROWS = 20_000
 TREES, DEPTH = 10, 4
+#: Labelled URLs are dealt into so many parts, each with block rates from the others.
+PARTS = 5
 
 
 @dataclass(frozen=True)
@@ -93,15 +96,29 @@ def lexical(urls: DataFrame) -> DataFrame:
         "suffix": F.substring_index("host", ".", -1), "first_part": F.regexp_extract("path", "^/([^/]*)", 1)})
 
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64("url"), F.lit(PARTS)).cast("int")
+
+
 def block_rates(labelled: DataFrame, column: str) -> DataFrame:
-    """How often labelled URLs with each value of a column are blocked, drawn towards one half where they are few."""
-    return labelled.groupBy(column).agg(((F.sum("label") + 1) / (F.count("label") + 2)).alias(f"{column}_blocked"))
+    """How often labelled URLs with each value of a column are blocked, drawn towards one half where they are few.
+
+    There is a row for all of them, ``part`` -1, and one without each part.
+    """
+    counts = labelled.groupBy(column, _part().alias("_part")).agg(F.sum("label").alias("_blocked"), F.count("label").alias("_all"))
+    without = counts.select("*", F.explode(F.array(*map(F.lit, range(-1, PARTS)))).alias("part"))
+    left = lambda of: F.sum(F.when(F.col("_part") != F.col("part"), F.col(of)).otherwise(0))
+    return without.groupBy(column, "part").agg(((left("_blocked") + 1) / (left("_all") + 2)).alias(f"{column}_blocked"))
 
 
-def _with_rates(urls: DataFrame, rates: list[DataFrame]) -> DataFrame:
+def _with_rates(urls: DataFrame, rates: list[DataFrame], own: bool = False) -> DataFrame:
+    """Add the rates and the vector of all features; ``own`` URLs are among the labelled ones."""
     for r in rates:
-        urls = urls.join(r, r.columns[0], "left")
-    known = {r.columns[1]: F.coalesce(F.col(r.columns[1]), F.lit(0.5)) for r in rates}
+        if own:
+            urls = urls.withColumn("part", _part()).join(r, [r.columns[0], "part"], "left").drop("part")
+        else:
+            urls = urls.join(r.where("part = -1").drop("part"), r.columns[0], "left")
+    known = {r.columns[2]: F.coalesce(F.col(r.columns[2]), F.lit(0.5)) for r in rates}
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(urls.withColumns(known))
 
 
@@ -112,7 +129,7 @@ def train(labelled: DataFrame, rates: list[DataFrame], rows: int = TRAINING_ROWS
         return None
     share = min(1.0, rows / sum(seen.values()))
     sample = staged(labelled.sample(share, seed=7), "labelled-urls")
-    return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, maxMemoryInMB=64).fit(_with_rates(sample, rates))
+    return GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=7, maxMemoryInMB=64).fit(_with_rates(sample, rates, own=True))
 
 
 def judge(urls: DataFrame, rules: tuple[ListRule, ...] = RULES, labels: DataFrame | None = None) -> DataFrame:
