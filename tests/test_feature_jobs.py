@@ -136,3 +136,28 @@ def test_forecast_weights_follow_the_series():
     scales = np.array([fops.SECOND_FIT.changepoint_scale, *fops.SECOND_FIT.other_scales])
     assert len(scales) >= 3 and np.isclose(stiff.sum(), 1)
     assert stiff @ np.log(scales) < free @ np.log(scales) - 1
+
+
+def test_a_missing_open_keeps_its_fold_and_score(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(response.OPEN_GBT, "maxIter", 2)
+
+    def scores(hidden):
+        rows = response.send_table(spark, sf0001)
+        known = F.when(F.col("id").isin(hidden), None).otherwise(F.col("is_open"))
+        t = response.response_tables(spark, sf0001, sends=rows.withColumn("is_open", known).coalesce(1).sortWithinPartitions("id"))
+        return by(response.open_scores(t)[0], "id")
+
+    base = scores([])
+    hidden = sorted(k for (k,), r in base.items() if r["fold"] == 1)[:40]
+    changed = scores(hidden)
+    assert all(r["fold"] == (h_py("fold", k) % 3 if r["split"] == "train" else None) for (k,), r in base.items())
+    for key in hidden:
+        assert changed[key,]["fold"] == 1 and close(changed[key,]["is_open_pred"], base[key,]["is_open_pred"])
+
+
+def test_the_click_model_ranks_its_training_sends(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(response.OPEN_GBT, "maxIter", 2)
+    _, train_auc = response.click_scores_job(spark, sf0001, job_dir(spark, "click-test"), rounds=10)
+    assert train_auc >= 0.7
+    scores = spark.createDataFrame([(1, 0.6), (2, 0.7), (3, 0.7), (4, None)], "round int, test_auc_mean double")
+    assert response.best_round(scores) == 2
