@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -157,7 +158,7 @@ def test_span_field_finds_the_best_division():
         return sum(scores[a, s - 1, k] for a, s, k in spans) + sum(field.follows[x, y] for x, y in zip(kinds, kinds[1:]))
 
     every = list(divisions())
-    assert field.best(features) == [s for s in max(every, key=total) if s[2]]
+    assert field.best([features[:2], features[2:]], 5) == [s for s in max(every, key=total) if s[2]]
     assert np.logaddexp.reduce(field._forward(scores)[-1]) == pytest.approx(np.logaddexp.reduce([total(d) for d in every]))
 
 
@@ -204,3 +205,31 @@ def test_numbers_in_many_groups_are_whole_spans():
     assert spans == [(0, 1, 0), (1, 6, pii.KINDS.index("phone") + 1), (7, 1, 0)]
     assert not list(pii._examples("call +3 3 6 1 2 3 4 5 6 7 8 9 now"))
     assert pii.all_features("06 12 34 56 78", [(0, 2), (3, 5), (6, 8), (9, 11), (12, 14)])[0, 4].any()
+
+
+def test_phone_numbers_in_pairs_are_found_whole_and_long_texts_in_time(spark):
+    rng = random.Random(6)
+    number = lambda: " ".join(str(rng.randint(100, 999)) for _ in range(3))
+    # made-up phone numbers
+    rows = [(i, f"please call +{rng.randint(1, 99)} {number()} before noon") for i in range(80)]
+    rows += [(100 + i, f"about {i * 7} people and {i} dogs came") for i in range(80)]
+    field = pii.train(spark.createDataFrame(rows, "id int, text string"))
+    text = "please call 06 12 34 56 78 before noon"
+    assert [(k, text[a:b]) for k, a, b in pii.added_spans(text, [], field)] == [("phone", "06 12 34 56 78")]
+
+    addresses = " ".join(f"me{i}@mail.example" for i in range(20_000))
+    began = time.monotonic()
+    known = pii.strict_spans(addresses)
+    assert len(known) == 20_000 and pii.added_spans(addresses, known, field) == []
+    assert time.monotonic() - began < 20
+
+
+def test_features_of_a_long_stretch_are_the_same_in_parts(monkeypatch):
+    # made-up numbers
+    text = "call +33 6 12 34 56 78 or me@mail.example or 4111 1111 1111 1111 or 10.0.0.1 or key=ab12 end 5"
+    tokens = [m.span() for m in re.finditer(r"\S+", text)]
+    whole = pii.all_features(text, tokens)
+    monkeypatch.setattr(pii, "AT_ONCE", 4)
+    assert np.array_equal(np.concatenate(list(pii._parts(text, tokens))), whole)
+    card = next(i for i, (a, _) in enumerate(tokens) if text[a:].startswith("4111"))
+    assert whole[card, 3, 14] == 1 and whole[card, 2, 14] == 0

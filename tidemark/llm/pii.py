@@ -7,13 +7,16 @@ whole candidate spans of up to ``LONGEST`` tokens by their features, and
 dynamic programming picks the best division of the tokens into spans with
 their kinds. The field is trained on the strict patterns' finds
 and assigned secrets, a bounded number of each kind drawn from all texts.
+Some are learned in a second form as well, so that the field doesn't lean on
+a plus sign or on digits where another writer would leave them out.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from zlib import crc32
 
 import numpy as np
@@ -31,7 +34,9 @@ LONGEST = 10
 TRAINING_EACH, TRAINING_PLAIN = 100, 300
 #: Tokens on either side of an example, and characters of a stretch, in training at most.
 AROUND, TRAINING_CHARS = 4, 2000
-ROUNDS, RATE = 12, 0.3
+ROUNDS, RATE = 20, 0.5
+#: Tokens of a stretch whose features are held at a time.
+AT_ONCE = 4096
 
 _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -39,15 +44,17 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"(?i)\b(?:token|secret|password|api_?key)\s*[=:]\s*[\"']([^\"'\s]{12,})[\"']")
-_TOKEN = re.compile(r"\S+")
+# a name and its = or : are a token of their own where a value follows at once; web addresses stay whole
+_TOKEN = re.compile(r"[^\s=:]*[=:]+[\"']?(?=[^\s=:\"'/])|\S+")
 _MARK = re.compile(r"[0-9@]")
 _NAMED = r"(?i:token|secret|password|api_?key)[\"']?\s*[=:]"
 _LONG = r"[A-Za-z0-9+/_=-]{20}"
 #: What a text must hold to have anything to find, for Spark and Python alike.
 MARKS = f"[0-9@]|{_NAMED}|{_LONG}"
-_OPENS = re.compile(rf"{_NAMED}\s*\S|{_LONG}")
-_ASSIGNED = re.compile(rf"{_NAMED}\s*[\"']?$")
+_OPENS = re.compile(rf"{_NAMED}\s*[\"']?\S|{_LONG}")
+_ASSIGNED = re.compile(rf"{_NAMED}\s*[\"']?")
 _EDGE = "\"'.,;:!?()[]{}<>#$%&*|"
+_OPENING = _EDGE.replace("(", "")
 
 Span = tuple[str, int, int]
 
@@ -104,33 +111,74 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def _trim(text: str, start: int, end: int) -> tuple[int, int]:
     """The span without punctuation at its edges; an opening bracket or plus sign of a number stays."""
-    while start < end and text[start] in _EDGE and text[start] != "(":
-        start += 1
-    while end > start and text[end - 1] in _EDGE:
-        end -= 1
-    return start, end
-
-
-FEATURES = 24
-
-
-def span_features(text: str, tokens: list[tuple[int, int]], first: int, size: int) -> np.ndarray:
-    """What a whole span looks like, as zeros and ones."""
-    a, b = _trim(text, tokens[first][0], tokens[first + size - 1][1])
-    span, before = text[a:b], text[max(0, tokens[first][0] - 3):tokens[first][0]]
-    digits = _digits(span)
-    n, letters = len(digits), sum(c.isalpha() for c in span)
-    parts = span.split(".")
-    marked = [bool(_MARK.search(text[s:e])) for s, e in tokens[first:first + size]]
-    return np.array([
-        1, size == 1, size == 2, size > 2, n == 0, 0 < n < 9, 9 <= n < 12, 12 <= n < 20, n >= 20,
-        letters == 0, letters > 0 and n > 0, span.count("@") == 1, "@" in span and "." in span.partition("@")[2],
-        len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p) < 4 and int(p) < 256 for p in parts),
-        12 <= n < 20 and letters == 0 and luhn(digits), span.startswith("+"), "(" in span or "-" in span,
-        len(span) >= 20 and size == 1, len(span) >= 12 and span.isalnum() and letters > 0 and n > 3,
-        "=" in before or ":" in before, marked[0] and marked[-1], all(marked),
-        len(span) >= 12 and size == 1, size == 1 and len(span) >= 12 and bool(_ASSIGNED.search(text[max(0, a - 24):a])),
-    ], float)
+    span = text[start:end]
+    start = end - len(span.lstrip(_OPENING))
+    return start, max(start, end - len(span) + len(span.rstrip(_EDGE)))
+
+
+FEATURES = 26
+
+
+def _before(marks: np.ndarray) -> np.ndarray:
+    """How many marks lie before each place, and before the end."""
+    return np.concatenate([[0], np.cumsum(marks)])
+
+
+def _luhn_sums(digits: np.ndarray) -> np.ndarray:
+    """Running checksums with every even and every odd digit doubled."""
+    doubled, odd = 2 * digits - 9 * (digits > 4), np.arange(len(digits)) % 2 == 1
+    return np.stack([_before(np.where(odd, digits, doubled)), _before(np.where(odd, doubled, digits))])
+
+
+def all_features(text: str, tokens: list[tuple[int, int]], count: int | None = None) -> np.ndarray:
+    """What the spans look like that start at each of the first ``count`` tokens, by size, as zeros and ones."""
+    low = max(0, tokens[0][0] - 40)
+    part = text[low:tokens[-1][1] + 2]
+    codes = np.frombuffer(part.encode("utf-32-le", "surrogatepass"), np.uint32)
+    digit = (codes >= 48) & (codes <= 57)
+    used = np.unique(codes)
+    letter = np.isin(codes, used[[chr(c).isalpha() for c in used]])
+    digits, letters, ats, dots, joins = map(_before, (digit, letter, codes == 64, codes == 46, (codes == 40) | (codes == 45)))
+    gives = _before((codes == 61) | (codes == 58))
+    assigned = np.zeros(len(codes) + 1, bool)
+    assigned[[m.end() for m in _ASSIGNED.finditer(part)]] = True
+    checks = _luhn_sums(codes[digit].astype(np.int64) - 48)
+    at_places = np.append(np.flatnonzero(codes == 64), len(codes))
+    # a number goes on where one space parts two digits
+    on = np.zeros(len(codes) + 1, bool)
+    on[1:-2] = digit[:-2] & (codes[1:-1] == 32) & digit[2:]
+
+    whole = np.array(tokens) - low
+    inner = np.array([_trim(part, a, b) for a, b in whole.tolist()])
+    is_ip = np.array([b - a < 16 and dots[b] - dots[a] == 3 and bool(_IP.fullmatch(part, a, b)) and all(int(p) < 256 for p in part[a:b].split("."))
+                      for a, b in inner.tolist()])
+    marked = digits[whole[:, 1]] + ats[whole[:, 1]] > digits[whole[:, 0]] + ats[whole[:, 0]]
+    marks = _before(marked)
+
+    first = np.arange(len(tokens) if count is None else count)[:, None]
+    size = np.arange(1, LONGEST + 1)[None, :]
+    last = np.minimum(first + size, len(tokens)) - 1
+    a, start = inner[first, 0], whole[first, 0]
+    b = np.maximum(inner[last, 1], a)
+    length, n, words = b - a, digits[b] - digits[a], letters[b] - letters[a]
+    opens, one = codes[np.minimum(a, len(codes) - 1)], size == 1
+    at = at_places[np.searchsorted(at_places, a)]
+    check = checks[digits[b] % 2, digits[b]] - checks[digits[b] % 2, digits[a]]
+    cut = on[np.maximum(start - 1, 0)] & digit[np.minimum(start, len(codes) - 1)] | on[whole[last, 1]]
+    out = np.stack(np.broadcast_arrays(
+        True, one, size == 2, size > 2, n == 0, (n > 0) & (n < 9), (n >= 9) & (n < 12), (n >= 12) & (n < 20), n >= 20,
+        words == 0, (words > 0) & (n > 0), ats[b] - ats[a] == 1, dots[b] > dots[np.minimum(at, b)], one & is_ip[first],
+        (n >= 12) & (n < 20) & (words == 0) & (check % 10 == 0), opens == 43, opens == 48, joins[b] > joins[a],
+        one & (length >= 20), (length >= 12) & (words + n == length) & (words > 0) & (n > 3),
+        gives[start] > gives[np.maximum(start - 3, 0)], marked[first] & marked[last], marks[last + 1] - marks[first] == size,
+        one & (length >= 12), one & (length >= 12) & assigned[a], cut), axis=-1)
+    return out * (first + size <= len(tokens))[..., None].astype(float)
+
+
+def _parts(text: str, tokens: list[tuple[int, int]]) -> Iterator[np.ndarray]:
+    """The features of a stretch, a bounded number of tokens at a time."""
+    for i in range(0, len(tokens), AT_ONCE):
+        yield all_features(text, tokens[i:i + AT_ONCE + LONGEST - 1], min(AT_ONCE, len(tokens) - i))
 
 
 class SpanField:
@@ -145,78 +193,73 @@ class SpanField:
         """Score of each start, size and kind; plain text has one token a span."""
         out = features @ self.weights.T
         out[:, 1:, 0] = -np.inf
-        for size in range(2, LONGEST + 1):
-            out[len(out) - size + 1:, size - 1] = -np.inf
         return out
 
     def _forward(self, scores: np.ndarray) -> np.ndarray:
         """Log-sum of all divisions up to each place that end in each kind."""
         sums = np.full((len(scores) + 1, len(self.weights)), -np.inf)
         sums[0, 0] = 0
+        goes_on = np.empty_like(sums)
         for end in range(1, len(sums)):
-            ways = [np.logaddexp.reduce(sums[end - s][:, None] + self.follows, axis=0) + scores[end - s, s - 1]
-                    for s in range(1, min(LONGEST, end) + 1)]
-            sums[end] = np.logaddexp.reduce(ways, axis=0)
+            goes_on[end - 1] = np.logaddexp.reduce(sums[end - 1][:, None] + self.follows, axis=0)
+            sizes = np.arange(1, min(LONGEST, end) + 1)
+            sums[end] = np.logaddexp.reduce(goes_on[end - sizes] + scores[end - sizes, sizes - 1], axis=0)
         return sums
 
     def _backward(self, scores: np.ndarray) -> np.ndarray:
-        """Log-sum of all divisions of what follows each place, after each kind."""
-        sums = np.full((len(scores) + 1, len(self.weights)), -np.inf)
-        sums[-1] = 0
+        """Log-sum of all divisions of what follows each place, after each kind; places past the end have none."""
+        sums = np.full((len(scores) + LONGEST, len(self.weights)), -np.inf)
+        sums[len(scores)] = 0
         for start in range(len(scores) - 1, -1, -1):
-            ways = [np.logaddexp.reduce(self.follows + scores[start, s - 1] + sums[start + s], axis=1)
-                    for s in range(1, min(LONGEST, len(scores) - start) + 1)]
-            sums[start] = np.logaddexp.reduce(ways, axis=0)
+            ways = np.logaddexp.reduce(scores[start] + sums[start + 1:start + LONGEST + 1], axis=0)
+            sums[start] = np.logaddexp.reduce(self.follows + ways, axis=1)
         return sums
 
     def learn(self, features: np.ndarray, spans: list[tuple[int, int, int]], rate: float) -> None:
         """One step up the likelihood of the given division into spans of (start, size, kind)."""
         scores = self.scores(features)
         before, after = self._forward(scores), self._backward(scores)
-        total = np.logaddexp.reduce(before[-1])
-        weights, follows = np.zeros_like(self.weights), np.zeros_like(self.follows)
+        rest = scores + after[np.arange(len(scores))[:, None] + np.arange(1, LONGEST + 1)]
+        chance = np.exp(before[:-1, None, :, None] + self.follows + rest[:, :, None, :] - np.logaddexp.reduce(before[-1]))
+        weights = -np.einsum("nsk,nsf->kf", chance.sum(axis=2), features)
+        follows = -chance.sum(axis=(0, 1))
         last = 0
         for start, size, kind in spans:
             weights[kind] += features[start, size - 1]
             follows[last, kind] += 1
             last = kind
-        for start in range(len(features)):
-            for size in range(1, min(LONGEST, len(features) - start) + 1):
-                chance = np.exp(before[start][:, None] + self.follows + scores[start, size - 1] + after[start + size] - total)
-                weights -= np.outer(chance.sum(axis=0), features[start, size - 1])
-                follows -= chance
         self.weights += rate * weights / len(features)
         self.follows += rate * follows / len(features)
 
-    def best(self, features: np.ndarray) -> list[tuple[int, int, int]]:
-        """The most likely division, as (start, size, kind) of the spans that aren't plain text."""
-        scores = self.scores(features)
-        top = np.full((len(scores) + 1, len(self.weights)), -np.inf)
+    def best(self, parts: Iterable[np.ndarray], count: int) -> list[tuple[int, int, int]]:
+        """The most likely division of ``count`` tokens, as (start, size, kind) of the spans that aren't plain text.
+
+        ``parts`` holds the tokens' features in order, so that those of a long stretch need not be held at once.
+        """
+        k = len(self.weights)
+        top = np.full((count + LONGEST, k), -np.inf)
         top[0, 0] = 0
-        back = np.zeros((*top.shape, 2), int)
-        for end in range(1, len(top)):
-            for size in range(1, min(LONGEST, end) + 1):
-                ways = top[end - size][:, None] + self.follows + scores[end - size, size - 1]
-                better = ways.max(axis=0) > top[end]
-                back[end][better] = np.stack([np.full(len(better), size), ways.argmax(axis=0)], axis=1)[better]
-                top[end] = np.maximum(top[end], ways.max(axis=0))
-        found, end, kind = [], len(scores), int(top[-1].argmax())
+        sizes, earlier = np.zeros(top.shape, np.int8), np.zeros((count, k), np.int8)
+        size = np.broadcast_to(np.arange(1, LONGEST + 1, dtype=np.int8)[:, None], (LONGEST, k))
+        start = 0
+        for features in parts:
+            for scores in self.scores(features):
+                ways = top[start][:, None] + self.follows
+                earlier[start] = ways.argmax(axis=0)
+                reached = scores + ways.max(axis=0)
+                start += 1
+                ahead = top[start:start + LONGEST]
+                np.copyto(sizes[start:start + LONGEST], size, where=reached > ahead)
+                np.maximum(ahead, reached, out=ahead)
+        found, end, kind = [], count, int(top[count].argmax())
         while end:
-            size, earlier = back[end, kind]
+            size = int(sizes[end, kind])
             if kind:
                 found.append((end - size, size, kind))
-            end, kind = end - size, earlier
+            end, kind = end - size, int(earlier[end - size, kind])
         return found[::-1]
 
 
-def all_features(text: str, tokens: list[tuple[int, int]]) -> np.ndarray:
-    out = np.zeros((len(tokens), LONGEST, FEATURES))
-    for first in range(len(tokens)):
-        for size in range(1, min(LONGEST, len(tokens) - first) + 1):
-            out[first, size - 1] = span_features(text, tokens, first, size)
-    return out
-
-
 def _known(text: str) -> list[Span]:
     return sorted(strict_spans(text) + [("secret", *m.span(1)) for m in _SECRET.finditer(text)], key=lambda s: s[1:])
 
@@ -258,9 +301,15 @@ def _draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(zip(*rows) if rows else ((),) * 3, (pa.int32(), pa.string(), pa.int64()))], names=["kind", "text", "n"])
 
 
-def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]]]]:
-    """Stretches of a text, divided by what the strict patterns and assigned secrets show; none with a longer find than a span can be."""
-    known = _known(text)
+Example = tuple[np.ndarray, list[tuple[int, int, int]]]
+
+
+def _examples(text: str, known: list[Span] | None = None) -> Iterator[Example]:
+    """Stretches of a text, divided by the known spans; none with a longer one than a span can be.
+
+    Unless given, these are what the strict patterns and assigned secrets show.
+    """
+    known = _known(text) if known is None else known
     for tokens in stretches(text):
         spans, at = [], 0
         while at < len(tokens):
@@ -273,6 +322,23 @@ def _examples(text: str) -> Iterator[tuple[np.ndarray, list[tuple[int, int, int]
             yield all_features(text, tokens), spans
 
 
+def _other_forms(text: str) -> Iterator[Example]:
+    """A lone phone number written at home in pairs, beside a plain row of numbers; a lone secret in letters, half as long."""
+    known = _known(text)
+    if len(known) != 1 or known[0][0] not in ("phone", "secret"):
+        return
+    (kind, start, end), = known
+    if kind == "secret":
+        letters = "".join(chr(ord("g") + int(c)) if "0" <= c <= "9" else c for c in text[start:end])
+        short = letters[:max(12, len(letters) // 2)]
+        yield from _examples(text[:start] + short + text[end:], [(kind, start, start + len(short))])
+        return
+    digits = _digits(text[start:end])[-9:]
+    for lead, kinds in (("0", [kind]), ("3", [])):
+        pairs = " ".join((lead + digits)[i:i + 2] for i in range(0, 10, 2))
+        yield from _examples(text[:start] + pairs + text[end:], [(x, start, start + len(pairs)) for x in kinds])
+
+
 def train(docs: DataFrame, text: str = "text") -> SpanField | None:
     """A field trained on a bounded number of stretches of each kind, from all texts; None where no text has an example."""
     ship_package(docs.sparkSession)
@@ -280,7 +346,7 @@ def train(docs: DataFrame, text: str = "text") -> SpanField | None:
     place = F.row_number().over(Window.partitionBy("kind").orderBy("n", "text"))
     rows = drawn.withColumn("place", place).where(
         F.col("place") <= F.when(F.col("kind") > 0, TRAINING_EACH).otherwise(TRAINING_PLAIN)).orderBy("n", "text", "kind").collect()
-    examples = [e for r in rows for e in _examples(r["text"])]
+    examples = [e for r in rows for form in (_examples, _other_forms) for e in form(r["text"])]
     if not any(kind for _, spans in examples for _, _, kind in spans):
         return None
     field = SpanField()
@@ -291,15 +357,15 @@ def train(docs: DataFrame, text: str = "text") -> SpanField | None:
 
 
 def added_spans(text: str, known: list[Span], field: SpanField) -> list[Span]:
-    """Assigned secrets and what the field finds, outside the known spans."""
-    found = [("secret", *m.span(1)) for m in _SECRET.finditer(text) if not any(k[1] < m.end(1) and k[2] > m.start(1) for k in known)]
-    known = known + found
+    """What the field finds outside the known spans, which are sorted by start."""
+    starts = [start for _, start, _ in known]
+    ends = list(accumulate((end for _, _, end in known), max))
+    found = []
     for tokens in stretches(text):
-        a, b = tokens[0][0], tokens[-1][1]
-        near = [k for k in known if k[1] < b and k[2] > a]
-        for first, size, kind in field.best(all_features(text, tokens)):
+        for first, size, kind in field.best(_parts(text, tokens), len(tokens)):
             start, end = _trim(text, tokens[first][0], tokens[first + size - 1][1])
-            if start < end and not any(k[1] < end and k[2] > start for k in near):
+            earlier = bisect_left(starts, end)
+            if start < end and not (earlier and ends[earlier - 1] > start):
                 found.append((KINDS[kind - 1], start, end))
     return found
 
@@ -328,7 +394,10 @@ def find_personal_data(docs: DataFrame, into: str, text: str = "text", field: Sp
     """Add column ``into``: spans of ``kind``, ``start``, ``end`` (code points) and ``strict``, by start and kind.
 
     ``strict`` is true for the patterns' finds. Null and empty texts have no
-    spans. Without a trained field only the patterns are used.
+    spans, repeated rows have equal ones, and an empty table stays empty. Very
+    long texts are read whole, in time that grows with their length. A column
+    named like ``into`` is replaced. Without a trained field only the patterns
+    are used.
     """
     ship_package(docs.sparkSession)
     # other texts have no stretch and no strict find, so they needn't reach Python
