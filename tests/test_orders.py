@@ -30,6 +30,7 @@ CASES = [
     (plans.order_box_stats, plans.ORDER_BOX_STATS_SQL),
     (plans.rating_mean_interval, plans.RATING_MEAN_INTERVAL_SQL),
     (plans.restaurant_day_ratings, plans.RESTAURANT_DAY_RATINGS_SQL),
+    (plans.restaurant_suggestions, plans.RESTAURANT_SUGGESTIONS_SQL),
     (plans.order_report, plans.ORDER_REPORT_SQL),
     (plans.orders_ingest, plans.ORDERS_INGEST_SQL),
     (profile_plans.table_profile, profile_plans.TABLE_PROFILE_SQL),
@@ -154,3 +155,9 @@ def test_ingest_quarantines_bad_rows(spark, odd):
     assert bad.count() == want_bad
     assert bad.where(F.col("reason").isNull()).count() == 0
     assert clean.count() == clean.select("order_id").distinct().count()
+
+
+def test_restaurants_are_similar_by_shared_customers(spark):
+    visits = [(c, "a") for c in (1, 2, 3, 3)] + [(c, "b") for c in (2, 3, 4)] + [(9, "alone"), (None, "a"), (None, "alone")]
+    got = ops.similar_restaurants(spark.createDataFrame(visits, "customer_id bigint, restaurant_name string")).collect()
+    assert sorted(map(tuple, got)) == [("a", 1, "b", 3, 3, 2, 0.5), ("b", 1, "a", 3, 3, 2, 0.5)]

@@ -13,7 +13,9 @@ product inside a Spark task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from statistics import NormalDist
 
 import numpy as np
 
@@ -55,9 +57,34 @@ def fit_average(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     return out | {"yhat_lower": out["yhat"] - half, "yhat_upper": out["yhat"] + half, "weights": weights}
 
 
+def total_range(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray, every: Sequence[ForecastSettings],
+                shares: Sequence[float]) -> tuple[float, list[float]]:
+    """Mean and quantiles of the summed values at ``out_days``, none below zero.
+
+    The fits under all settings are averaged, each weighted by how probable it
+    makes the history. Quantiles come from the mixture of their distributions.
+    """
+    fits = [fit_predict(hist_days, hist_y, out_days, s) for s in every]
+    evidence = np.array([f["evidence"] for f in fits])
+    weights = np.exp(evidence - evidence.max())
+    weights /= weights.sum()
+    parts = [(w, NormalDist(float(f["yhat"].sum()), max(f["total_variance"], 1e-12) ** 0.5)) for w, f in zip(weights, fits)]
+
+    def quantile(share: float) -> float:
+        low, high = (pick(d.inv_cdf(share) for _, d in parts) for pick in (min, max))
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if sum(w * d.cdf(middle) for w, d in parts) < share else (low, middle)
+        return max(high, 0.0)
+
+    return max(sum(w * d.mean for w, d in parts), 0.0), [quantile(q) for q in shares]
+
+
 def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray, s: ForecastSettings) -> dict[str, np.ndarray]:
     """Fit on (days, y) and return yhat, bounds, trend and yearly at ``out_days``, and the fit's log evidence.
 
+    ``total_variance`` is that of the sum over ``out_days``, from both the
+    noise and what the history leaves open about the parameters.
     Days are integer day numbers. A series with fewer than two points gets
     its mean (zero if empty) everywhere, with no seasonality.
     """
@@ -66,7 +93,7 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     if n < 2:
         level = float(np.mean(hist_y)) if n else 0.0
         flat = np.full(m, level)
-        return {"yhat": flat, "yhat_lower": flat.copy(), "yhat_upper": flat.copy(), "trend": flat.copy(), "yearly": np.zeros(m), "evidence": 0.0}
+        return {"yhat": flat, "yhat_lower": flat.copy(), "yhat_upper": flat.copy(), "trend": flat.copy(), "yearly": np.zeros(m), "evidence": 0.0, "total_variance": 0.0}
     order = np.argsort(hist_days)
     hd, hy = hist_days[order].astype(float), hist_y[order].astype(float)
     t0, span = hd[0], max(hd[-1] - hd[0], 1.0)
@@ -97,12 +124,14 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     )
     precision = x.T @ x + np.diag(pen)
     beta = np.linalg.solve(precision, x.T @ y)
-    # log probability of y under the prior, but for terms that no scale changes
-    evidence = -0.5 * ((y @ y - (x.T @ y) @ beta) / noise + np.linalg.slogdet(precision)[1] - np.log(pen).sum())
+    # log probability of y under the prior, but for a constant
+    evidence = -0.5 * ((y @ y - (x.T @ y) @ beta) / noise + n * np.log(noise) + np.linalg.slogdet(precision)[1] - np.log(pen).sum())
     resid = y - x @ beta
     sigma = float(np.sqrt(np.sum(resid**2) / max(n - 1, 1)))
     tr_o, se_o = design(out_days)
     nt = tr_o.shape[1]
+    summed = np.concatenate([tr_o.sum(axis=0), se_o.sum(axis=0)])
+    total_variance = noise * (m + summed @ np.linalg.solve(precision, summed))
     trend = tr_o @ beta[:nt]
     yearly = se_o @ beta[nt:]
     yhat = trend + yearly
@@ -115,4 +144,5 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
         "trend": trend * scale,
         "yearly": yearly * scale,
         "evidence": float(evidence),
+        "total_variance": float(total_variance) * scale**2,
     }

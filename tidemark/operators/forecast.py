@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.booster import BoostSettings, boost_many
-from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_predict
+from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_predict, total_range
 from tidemark.session import ship_package
 
 KEY = "Product_Key"
@@ -201,3 +201,53 @@ def per_key_boost(
     rows = panel.select(*keep, train.alias("__train"), score.alias("__score"), F.lit(0).alias("tag"))
     rows = rows.where(F.col("__train") | F.col("__score"))
     return boost_groups(rows, params, features, group_cols, stages_col, seed)
+
+
+#: How freely the trend may bend and how much single weeks may stray, tried in every pair for a range of totals.
+RANGE_FITS = tuple(ForecastSettings(changepoint_scale=bend, seasonality_scale=season, noise_scale=noise)
+                   for bend in (0.005, 0.05, 0.5) for season in (0.03, 0.3) for noise in (0.03, 0.06, 0.1, 0.15, 0.22, 0.3))
+#: An ordinary year without promotions, averaged over the same ways for a trend to bend.
+PLAIN_YEAR = ForecastSettings(changepoint_scale=0.05, other_scales=(0.005, 0.5), seasonality_scale=0.3, yearly_order=4)
+
+
+def _by_product(rows: DataFrame, run, schema: str) -> DataFrame:
+    ship_package(rows.sparkSession)
+    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism * 4)
+    return rows.repartition(parts, KEY).groupBy(KEY).applyInPandas(run, schema)
+
+
+def total_ranges(history: DataFrame, ahead: Sequence) -> DataFrame:
+    """Per product, mean and 10%, 50% and 90% quantiles of its summed sales on the days ``ahead``.
+
+    ``history`` has Product_Key, ds and Sales, none of them null.
+    """
+    days = _days(pd.Series(list(ahead)))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ds", "Sales"])
+        mean, quantiles = total_range(_days(pdf["ds"]), pdf["Sales"].to_numpy(dtype=float), days, RANGE_FITS, (0.1, 0.5, 0.9))
+        return pd.DataFrame([[pdf[KEY].iloc[0], mean, *quantiles]], columns=[KEY, "expected_total", "q10", "q50", "q90"])
+
+    return _by_product(history.select(KEY, "ds", "Sales"), run, f"{KEY} string, expected_total double, q10 double, q50 double, q90 double")
+
+
+def promotion_uplift(sales: DataFrame) -> DataFrame:
+    """Per product, sales of promoted weeks beside what they would have been without promotion.
+
+    ``sales`` has Product_Key, ds, Sales and the boolean ``promoted``. The
+    expectation is a trend with a yearly season learned from the other weeks
+    alone; it is null where a product has no promoted weeks or no others.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["ds", "Sales"])
+        promoted = pdf["promoted"].to_numpy(dtype=bool)
+        days, sold = _days(pdf["ds"]), pdf["Sales"].to_numpy(dtype=float)
+        expected = None
+        if promoted.any() and not promoted.all():
+            expected = float(np.maximum(fit_average(days[~promoted], sold[~promoted], days[promoted], PLAIN_YEAR)["yhat"], 0.0).sum())
+        return pd.DataFrame({KEY: [pdf[KEY].iloc[0]], "promo_weeks": [int(promoted.sum())], "actual_sales": [float(sold[promoted].sum())],
+                             "expected_sales": pd.array([expected], dtype="Float64")})
+
+    found = _by_product(sales.select(KEY, "ds", "Sales", "promoted"), run, f"{KEY} string, promo_weeks bigint, actual_sales double, expected_sales double")
+    extra = F.col("actual_sales") - F.col("expected_sales")
+    return found.withColumns({"extra_sales": extra, "uplift": F.when(F.col("expected_sales") > 0, extra / F.col("expected_sales"))})

@@ -181,3 +181,24 @@ def restaurant_day_ratings(orders: DataFrame) -> DataFrame:
         "restaurant_name", "day_of_the_week", "orders", "rated_orders", "mean_rating",
         (100 * safe_div("__unrated", "orders")).alias("unrated_pct"),
     )
+
+
+def similar_restaurants(orders: DataFrame, top: int = 5) -> DataFrame:
+    """For each restaurant the ``top`` others whose customers overlap most with its own.
+
+    Similarity is the customers of both over the customers of either. Only
+    restaurants with a customer in common are ever paired, each pair once, and
+    its count serves both directions. Orders without a customer or a
+    restaurant are left out.
+    """
+    visits = orders.select("restaurant_name", "customer_id").dropna().distinct()
+    customers = visits.groupBy("restaurant_name").agg(F.count(F.lit(1)).alias("customers"))
+    pairs = visits.alias("a").join(visits.alias("b"), "customer_id").where("a.restaurant_name < b.restaurant_name")
+    shared = pairs.groupBy(F.col("a.restaurant_name").alias("one"), F.col("b.restaurant_name").alias("two")).agg(F.count(F.lit(1)).alias("shared"))
+    both = F.explode(F.array(*[F.struct(F.col(x).alias("restaurant_name"), F.col(y).alias("other_restaurant")) for x, y in (("one", "two"), ("two", "one"))]))
+    sized = shared.select(both.alias("pair"), "shared").select("pair.*", "shared").join(customers, "restaurant_name").join(
+        customers.select(F.col("restaurant_name").alias("other_restaurant"), F.col("customers").alias("other_customers")), "other_restaurant")
+    scored = sized.withColumn("similarity", F.col("shared") / (F.col("customers") + F.col("other_customers") - F.col("shared")))
+    best_first = Window.partitionBy("restaurant_name").orderBy(F.desc("similarity"), "other_restaurant")
+    return scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= top).select(
+        "restaurant_name", "rank", "other_restaurant", "customers", "other_customers", "shared", "similarity")

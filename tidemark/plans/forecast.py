@@ -240,3 +240,32 @@ def forecast_cv_search(spark: SparkSession, base_dir: str) -> DataFrame:
     mae = err.groupBy(KEY, "eta").agg(F.avg("fold_mae").alias("mae"))
     rank = F.row_number().over(Window.partitionBy(KEY).orderBy("mae", "eta"))
     return mae.select(KEY, F.col("eta").alias("learning_rate"), "mae", (rank == 1).alias("best"))
+
+
+# ---------------------------------------------------------------- planning
+
+def _dated_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Known sales of weeks in the calendar, with their day."""
+    calendar = read_table(spark, base_dir, "week_calendar").select("Date", "ds")
+    return read_distinct(spark, base_dir, "weekly_sales").where(F.col("Sales").isNotNull()).join(calendar, "Date")
+
+
+def demand_range(spark: SparkSession, base_dir: str, start: int = demand.TRAIN_END, weeks: int = BACKTEST_WEEKS) -> DataFrame:
+    """Per product, the range of its total sales in the ``weeks`` weeks from ``start`` on, beside the actual total.
+
+    Only earlier weeks are learned from. The actual total is null unless every week has known sales.
+    """
+    days = [r.ds for r in read_table(spark, base_dir, "week_calendar").where(
+        F.col("Date").between(start, start + weeks - 1)).select("ds").distinct().orderBy("ds").collect()]
+    sales = _dated_sales(spark, base_dir)
+    ranges = fops.total_ranges(sales.where(F.col("Date") < start), days)
+    actual = sales.where(F.col("Date").between(start, start + weeks - 1)).groupBy(KEY).agg(
+        F.when(F.count_distinct("Date") == weeks, F.sum("Sales").cast("double")).alias("actual_total"))
+    return ranges.join(actual, KEY, "left")
+
+
+def promo_sales_uplift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, how much more was sold in promoted weeks than would have been without promotion."""
+    promoted = read_distinct(spark, base_dir, "promotions").where(F.col("Promo_Count") > 0).select(KEY, "Date").distinct()
+    sales = _dated_sales(spark, base_dir).join(promoted.withColumn("promoted", F.lit(True)), [KEY, "Date"], "left")
+    return fops.promotion_uplift(sales.withColumn("promoted", F.coalesce("promoted", F.lit(False))))

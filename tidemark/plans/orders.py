@@ -388,3 +388,21 @@ SELECT restaurant_name, day_of_the_week, count(*)::BIGINT AS orders, count({_RAT
        avg({_RATING}) AS mean_rating,
        100.0 * count(*) FILTER (WHERE rating = 'Not given') / count(*) AS unrated_pct
 FROM o GROUP BY restaurant_name, day_of_the_week"""
+
+
+def restaurant_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each restaurant, the five others whose customers overlap most with its own."""
+    return ops.similar_restaurants(read_table(spark, base_dir, "food_orders"))
+
+
+RESTAURANT_SUGGESTIONS_SQL = """WITH v AS (SELECT DISTINCT restaurant_name, customer_id FROM food_orders
+  WHERE restaurant_name IS NOT NULL AND customer_id IS NOT NULL),
+c AS (SELECT restaurant_name, count(*) AS customers FROM v GROUP BY ALL),
+s AS (SELECT a.restaurant_name, b.restaurant_name AS other_restaurant, count(*) AS shared
+  FROM v a JOIN v b ON a.customer_id = b.customer_id AND a.restaurant_name <> b.restaurant_name GROUP BY ALL),
+j AS (SELECT s.restaurant_name, s.other_restaurant, c.customers, o.customers AS other_customers, s.shared,
+       s.shared / (c.customers + o.customers - s.shared) AS similarity
+  FROM s JOIN c ON s.restaurant_name = c.restaurant_name JOIN c o ON s.other_restaurant = o.restaurant_name)
+SELECT restaurant_name, (row_number() OVER (PARTITION BY restaurant_name ORDER BY similarity DESC, other_restaurant))::INTEGER AS rank,
+       other_restaurant, customers, other_customers, shared, similarity
+FROM j QUALIFY rank <= 5"""

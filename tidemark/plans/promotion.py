@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,6 +28,7 @@ from tidemark.operators import encoding as enc
 from tidemark.operators import models as mdl
 from tidemark.session import job_dir
 from tidemark.sources.csv import read_csv, write_csv
+from tidemark.sources.publish import publish, read_published
 from tidemark.sources.tables import read_table
 
 LOG = logging.getLogger("tidemark")
@@ -112,13 +113,13 @@ class PromotionFit:
             self.cached.unpersist()
 
 
-def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
-    """Fit on ``train``, keep as many rounds as suit ``evaluation`` best; score all labelled and test rows.
+def fit_split(labelled: DataFrame) -> tuple[PipelineModel, Callable[[DataFrame], DataFrame], list[float]]:
+    """Fit on ``train``, keep as many rounds as suit ``evaluation`` best.
 
     All rounds are run once, and the trees up to the round with the least loss
-    on the evaluation split are kept.
+    on the evaluation split are kept. Returns the model, a function that adds
+    ``prob`` to prepared rows, and the losses.
     """
-    labelled = enc.random_split(prepare(read_table(spark, base_dir, "employees")), ID).cache()
     train = labelled.where(F.col("split") == "train")
     wide = wide_categories(train)
     encoded = encoders(wide).fit(with_rates(train, train, wide))
@@ -128,12 +129,15 @@ def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
     model = gbt.fit(rows)
     rows.unpersist()
     losses = model.evaluateEachIteration(encoded.transform(rated.where(F.col("split") == "evaluation")))
-    model = mdl.first_rounds(model, losses.index(min(losses)) + 1)
-    whole = PipelineModel([*encoded.stages, model])
-    scored = mdl.positive_probability(whole.transform(rated), "prob")
-    others = with_rates(prepare(read_table(spark, base_dir, "employees_test")), train, wide)
-    test = mdl.positive_probability(whole.transform(others), "prob")
-    return PromotionFit(whole, scored, test, labelled, losses)
+    whole = PipelineModel([*encoded.stages, mdl.first_rounds(model, losses.index(min(losses)) + 1)])
+    return whole, lambda rows: mdl.positive_probability(whole.transform(with_rates(rows, train, wide)), "prob"), losses
+
+
+def fit(spark: SparkSession, base_dir: str) -> PromotionFit:
+    """Fit the model on the labelled employees; score them and the test rows."""
+    labelled = enc.random_split(prepare(read_table(spark, base_dir, "employees")), ID).cache()
+    model, score, losses = fit_split(labelled)
+    return PromotionFit(model, score(labelled), score(prepare(read_table(spark, base_dir, "employees_test"))), labelled, losses)
 
 
 def holdout_metrics(spark: SparkSession, fitted: PromotionFit) -> DataFrame:
@@ -182,3 +186,47 @@ def promotion_feature_ranking(spark: SparkSession, base_dir: str, top: int = 20)
     fitted.release()
     ranked = mdl.feature_importances(spark, fitted.model.stages[-1], feature_names())
     return ranked.where(F.col("importance") > 0).orderBy("rank").limit(top)
+
+
+#: Columns whose values are audited as groups of employees, and the folds that are scored in turn.
+AUDITED = ("department", "region", "education", "gender", "recruitment_channel")
+AUDIT_FOLDS = 5
+
+
+def group_audit(scored: DataFrame, columns: Sequence[str] = AUDITED, threshold: float = EXPORT_THRESHOLD) -> DataFrame:
+    """Per value of each column, how often ``prob`` finds the promoted and how often it labels others."""
+    groups = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns]))
+    promoted, labelled = F.col(LABEL) == 1, F.col("prob") > threshold
+    counts = scored.select(groups.alias("of"), promoted.alias("p"), labelled.alias("l")).groupBy("of.column_name", "of.value").agg(
+        F.count(F.lit(1)).alias("employees"), F.count_if("p").alias("promoted"),
+        F.count_if("l").alias("labelled"), F.count_if(F.col("p") & F.col("l")).alias("hits"))
+    return counts.withColumns({
+        "hit_rate": F.try_divide(F.col("hits").cast("double"), "promoted"),
+        "false_rate": F.try_divide((F.col("labelled") - F.col("hits")).cast("double"), F.col("employees") - F.col("promoted"))})
+
+
+def promotion_group_audit_job(spark: SparkSession, base_dir: str, output: str) -> tuple[str, float | None]:
+    """Audit the promotion model on employees that it never saw, and publish the result.
+
+    Each fold is scored by a model fitted on the other folds, whose evaluation
+    split also chooses the rounds. Returns the table's folder and the AUC over
+    all employees.
+    """
+    employees = enc.hashed_folds(enc.random_split(prepare(read_table(spark, base_dir, "employees")), ID), ID, AUDIT_FOLDS).cache()
+    scored = None
+    for fold in range(AUDIT_FOLDS):
+        _, score, _ = fit_split(employees.where(F.col("fold") != fold))
+        held_out = score(employees.where(F.col("fold") == fold).drop("split")).select(ID, LABEL, *AUDITED, "prob").checkpoint()
+        scored = held_out if scored is None else scored.unionByName(held_out)
+    auc = mdl.auc(scored, "prob", LABEL)
+    LOG.info("promotion audit: AUC %s over all employees", auc)
+    folder = publish(group_audit(scored), output)
+    employees.unpersist()
+    return folder, auc
+
+
+def promotion_group_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per group of employees, how often the promotion model finds those promoted and labels others."""
+    output = job_dir(spark, "promotion_group_audit")
+    promotion_group_audit_job(spark, base_dir, output)
+    return read_published(spark, output)
