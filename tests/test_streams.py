@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -74,3 +75,18 @@ def test_user_rates_restart(spark, sf001):
     stream = jobs.stream_table(spark, base, "email_sends", jobs.SEND_STREAM_SCHEMA)
     jobs.run_to_end(jobs.start_user_rates(spark, stream, f"{work}/table", f"{work}/progress"))
     assert_same(jobs.read_user_rates(spark, f"{work}/table"), duck(sf001), send_plans.USER_FUNNEL_RATES_SQL)
+
+
+def _batches(work):
+    return len([n for n in os.listdir(f"{work}/progress/commits") if n.isdigit()])
+
+
+def test_many_small_files_share_a_batch_and_small_batches_give_the_same_rows(spark, sf001):
+    base = tempfile.mkdtemp(prefix="small-files-")
+    _write_parts(spark.read.parquet(f"{sf001}/weekly_sales.parquet"), f"{base}/weekly_sales.parquet", 4)
+    for size, batches in ((2**30, 1), (1, 4)):
+        work = tempfile.mkdtemp(prefix="work-")
+        stream = jobs.stream_table(spark, base, "weekly_sales", jobs.SALES_STREAM_SCHEMA, size)
+        jobs.run_to_end(jobs.start_weekly_totals(spark, stream, f"{work}/table", f"{work}/progress"))
+        assert _batches(work) == batches
+        assert_same(jobs.read_weekly_totals(spark, f"{work}/table"), duck(sf001), plans.WEEKLY_SALES_STREAM_TOTALS_SQL)

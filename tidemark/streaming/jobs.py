@@ -4,13 +4,15 @@ Each job reads a Parquet table as a stream, keeps its progress in a
 checkpoint folder and writes through an exactly-once sink, so a restart from
 the saved progress neither loses nor repeats rows. Repeated deliveries are
 dropped by a keyed streaming de-duplication whose seen-key state lives in
-the checkpoint's state store (the RocksDB provider is the one to configure
-for large key sets).
+the checkpoint's state store. New queries keep it in RocksDB, on disk, unless
+the session names another provider: seen keys are never forgotten, and a large
+send log has more of them than an executor's heap holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,19 +23,44 @@ from tidemark.sources.tables import EMAIL_SENDS, WEEKLY_SALES
 
 
 def stream_table(
-    spark: SparkSession, base_dir: str, name: str, schema: T.StructType, files_per_batch: int | None = 1
+    spark: SparkSession, base_dir: str, name: str, schema: T.StructType, bytes_per_batch: int = 2**30
 ) -> DataFrame:
-    """A table as a stream, with a declared schema, a few files per batch.
+    """A table as a stream, with a declared schema, up to ``bytes_per_batch`` of files per batch.
 
-    The table is one Parquet file or a folder of part files. The braces make
-    the path a pattern, which the stream reader needs to accept a single file.
+    Every batch commits all state partitions, whatever its size, so batches are
+    measured in bytes: a table of many small files takes no more of them. The
+    table is one Parquet file or a folder of part files. The braces make the
+    path a pattern, which the stream reader needs to accept a single file.
     """
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(f"{base_dir.rstrip('/')}/{name}.{{parquet}}")
 
 
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Queries started inside keep their state in RocksDB; settings of the session's own stand."""
+    ours = {k: v for k, v in STATE_STORE.items() if spark.conf.get(k, None) is None}
+    for key, value in ours.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in ours:
+            spark.conf.unset(key)
+
+
+def start(writer, spark: SparkSession, *location: str):
+    """Start a streaming write with its state on disk."""
+    with state_on_disk(spark):
+        return writer.start(*location)
+
+
 def run_to_end(query) -> None:
     """Process everything available now, then stop the query."""
     try:
@@ -51,13 +78,13 @@ def dedup_sends_stream(sends: DataFrame) -> DataFrame:
 
 def start_sends_dedup(sends: DataFrame, output: str, checkpoint: str):
     """Append each distinct send to a Parquet table; the file sink commits per batch."""
-    return (
+    writer = (
         dedup_sends_stream(sends)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .start(output)
     )
+    return start(writer, sends.sparkSession, output)
 
 
 # ---------------------------------------------------------------- per-user rates
@@ -105,12 +132,12 @@ def start_user_rates(spark: SparkSession, sends: DataFrame, output: str, checkpo
         F.coalesce(F.sum("is_open"), F.lit(0)).cast("bigint").alias("opens"),
         F.coalesce(F.sum("is_click"), F.lit(0)).cast("bigint").alias("clicks"),
     )
-    return (
+    writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_changes(output, COUNT_COLUMNS))
-        .start()
     )
+    return start(writer, spark)
 
 
 def read_user_rates(spark: SparkSession, output: str) -> DataFrame:
@@ -140,12 +167,12 @@ def start_weekly_totals(spark: SparkSession, sales: DataFrame, output: str, chec
         F.count_if(F.col("Sales") == 0).alias("zero_rows"),
         F.count_if(F.col("Sales").isNull()).alias("null_rows"),
     )
-    return (
+    writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_append_changes(output, TOTAL_COLUMNS))
-        .start()
     )
+    return start(writer, spark)
 
 
 SEND_STREAM_SCHEMA = EMAIL_SENDS
