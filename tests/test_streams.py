@@ -90,3 +90,14 @@ def test_many_small_files_share_a_batch_and_small_batches_give_the_same_rows(spa
         jobs.run_to_end(jobs.start_weekly_totals(spark, stream, f"{work}/table", f"{work}/progress"))
         assert _batches(work) == batches
         assert_same(jobs.read_weekly_totals(spark, f"{work}/table"), duck(sf001), plans.WEEKLY_SALES_STREAM_TOTALS_SQL)
+
+
+def test_seen_ids_are_kept_on_disk_over_batches_and_restarts(spark, sf001):
+    base, work = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="work-")
+    sends = spark.read.parquet(f"{sf001}/email_sends.parquet")
+    for _ in range(2):  # the second time, every row is delivered again
+        _write_parts(sends, f"{base}/email_sends.parquet", 2)
+        stream = jobs.stream_table(spark, base, "email_sends", jobs.SEND_STREAM_SCHEMA, 1)
+        jobs.run_to_end(jobs.start_sends_dedup(stream, f"{work}/table", f"{work}/progress"))
+    assert "RocksDBStateStoreProvider" in open(f"{work}/progress/offsets/0").read()
+    assert_same(spark.read.parquet(f"{work}/table"), duck(sf001), plans.SENDS_STREAM_DEDUP_SQL)
