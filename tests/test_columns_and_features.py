@@ -6,6 +6,7 @@ import pytest
 
 from tidemark.functions.columns import sentinel_to_number
 from tidemark.functions.text import normalize_punctuation
+from tidemark.operators import models as mdl
 from tidemark.plans import response
 
 
@@ -38,3 +39,12 @@ def test_fold_rates_leave_out_the_own_row(spark):
     before, after = rates(0), rates(1)
     assert all(before["x", f] == after["x", f] for f in range(3))
     assert after["y", 2] == before["y", 2] + 1 and before["x", 0] == 1
+
+
+def test_equal_rows_are_learned_from_once(spark):
+    rows = spark.range(50_000).select(F.when(F.col("id") % 5 > 0, F.col("id") % 5).alias("x"), (F.col("id") % 2).alias("label"))
+    got = mdl.weighted_rows(rows, ["x", "label"], units=100).collect()
+    assert len(got) == 100 and max(r.n for r in got) <= 500
+    for x in (None, 1, 2, 3, 4):
+        for label in (0, 1):
+            assert round(sum(r.n for r in got if (r.x, r.label) == (x, label))) == 5000
