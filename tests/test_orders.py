@@ -97,6 +97,18 @@ def test_correlation_hand_case(spark):
     assert rows[("a", "a")].n == 4
 
 
+def test_correlations_of_counted_rows_equal_those_of_single_rows(spark):
+    schema = "a double, b double, c double, n long"
+    counted = spark.createDataFrame([(1e6 + 1, 2.0, 5.0, 3), (1e6 + 2, 1.0, 5.0, 1), (1e6 + 4, None, 5.0, 2), (1e6 + 3, 0.5, 5.0, 4)], schema)
+    single = counted.selectExpr("a", "b", "c", "explode(sequence(1, n)) AS i")
+    columns = ["a", "b", "c"]
+    want = {(r.column_a, r.column_b): r for r in profile.correlation_matrix(single, columns).collect()}
+    for r in profile.correlation_matrix(counted, columns, count="n").collect():
+        n, value = want[r.column_a, r.column_b].n, want[r.column_a, r.column_b].r
+        assert r.n == n and (r.r is None if value is None else abs(r.r - value) < 1e-9)
+
+
+
 def test_histogram_constant_and_edges(spark):
     df = spark.createDataFrame([(1.0, 7.0), (2.0, 7.0), (3.0, 7.0)], "a double, b double")
     rows = profile.histograms(df, ["a", "b"], bins=2).orderBy("column_name", "bin").collect()

@@ -159,11 +159,34 @@ def approx_grouped_quartiles(df: DataFrame, key: str, value: str, rank_error: fl
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def _moments(df: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+    """The sums behind ``correlation_matrix`` for rows that stand for ``count`` equal rows each.
+
+    Values are taken from their mean first, so that large ones lose no digits.
+    """
+    means = df.agg(*[(F.sum(F.col(c) * F.col(count)) / F.sum(F.when(F.col(c).isNotNull(), F.col(count)))).alias(f"__m_{c}") for c in columns])
+    sums, out = [], []
+    for i, a in enumerate(columns):
+        for j, b in enumerate(columns):
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            x, y = (F.when(both, F.col(c) - F.col(f"__m_{c}")) for c in (a, b))
+            n, sx, sy, sxy, sxx, same = (f"__{s}_{i}_{j}" for s in ("n", "x", "y", "sxy", "sxx", "same"))
+            w = F.col(count)
+            sums += [F.coalesce(F.sum(F.when(both, w)), F.lit(0)).alias(n), F.sum(w * x).alias(sx), F.sum(w * y).alias(sy),
+                     F.sum(w * x * y).alias(sxy), F.sum(w * x * x).alias(sxx), (F.min(x) == F.max(x)).alias(same)]
+            out += [n, (F.col(sxy) - F.try_divide(F.col(sx) * F.col(sy), F.col(n))).alias(sxy),
+                    F.when(F.col(same), 0.0).otherwise(F.col(sxx) - F.try_divide(F.col(sx) * F.col(sx), F.col(n))).alias(sxx),
+                    F.when(F.col(f"__same_{j}_{i}"), 0.0).otherwise(
+                        F.col(f"__sxx_{j}_{i}") - F.try_divide(F.col(sy) * F.col(sy), F.col(n))).alias(f"__syy_{i}_{j}")]
+    return df.crossJoin(F.broadcast(means)).agg(*sums).select(*out)
+
+
+def correlation_matrix(df: DataFrame, columns: Sequence[str], count: str | None = None) -> DataFrame:
     """Pearson r and pair count for every ordered pair, over rows where both are present.
 
     One aggregate computes all pairs; a constant variable or fewer than two
-    rows gives null instead of an error.
+    rows gives null instead of an error. With ``count``, each row stands for
+    that many equal rows.
     """
     aggs = []
     for i, a in enumerate(columns):
@@ -175,7 +198,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                 F.regr_sxx(y, x).alias(f"__sxx_{i}_{j}"),
                 F.regr_syy(y, x).alias(f"__syy_{i}_{j}"),
             ]
-    row = df.agg(*aggs)
+    row = _moments(df, columns, count) if count else df.agg(*aggs)
     entries = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):

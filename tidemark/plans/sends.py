@@ -109,12 +109,18 @@ def response_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Correlation of each user's rates with the opens and clicks of single sends.
 
     Shows how well history predicts a response. Every send counts once, so a
-    user with many sends weighs more.
+    user with many sends weighs more. Sends equal in all five variables are
+    counted first, so the correlations are taken over different rows only.
     """
-    sends = train_sends(spark, base_dir, "user_id", "is_open", "is_click")
-    rates = ops.user_funnel_rates(sends).select("user_id", "open_rate", "click_rate", "click_if_open")
     columns = ["is_open", "is_click", "open_rate", "click_rate", "click_if_open"]
-    return correlation_matrix(sends.join(rates, "user_id"), columns)
+    sends = train_sends(spark, base_dir, "user_id", "is_open", "is_click").where(F.col("user_id").isNotNull())
+    responses = sends.groupBy("user_id", "is_open", "is_click").agg(F.count(F.lit(1)).alias("n"))
+    users = responses.groupBy("user_id").agg(
+        F.coalesce(F.sum(F.when(F.col("is_open").isNotNull(), F.col("n"))), F.lit(0)).alias("sends"),
+        *[F.coalesce(F.sum(F.col(c) * F.col("n")), F.lit(0)).alias(name) for c, name in (("is_open", "opens"), ("is_click", "clicks"))],
+        F.collect_list(F.struct("is_open", "is_click", "n")).alias("each"))
+    rated = ops.funnel_rates(users).select("open_rate", "click_rate", "click_if_open", F.inline("each"))
+    return correlation_matrix(rated.groupBy(*columns).agg(F.sum("n").alias("n")), columns, count="n")
 
 
 _RATES = """sends::BIGINT AS sends, opens::BIGINT AS opens, clicks::BIGINT AS clicks,
