@@ -101,3 +101,12 @@ def test_seen_ids_are_kept_on_disk_over_batches_and_restarts(spark, sf001):
         jobs.run_to_end(jobs.start_sends_dedup(stream, f"{work}/table", f"{work}/progress"))
     assert "RocksDBStateStoreProvider" in open(f"{work}/progress/offsets/0").read()
     assert_same(spark.read.parquet(f"{work}/table"), duck(sf001), plans.SENDS_STREAM_DEDUP_SQL)
+
+
+def test_state_memory_is_bounded_for_each_partition_by_itself(spark):
+    store = "spark.sql.streaming.stateStore.rocksdb."
+    before = spark.conf.get(store + "writeBufferSizeMB", None)
+    with jobs.state_on_disk(spark):
+        assert spark.conf.get(store + "boundedMemoryUsage", "false") == "false"
+        assert int(spark.conf.get(store + "writeBufferSizeMB")) * int(spark.conf.get(store + "maxWriteBufferNumber")) <= 16
+    assert spark.conf.get(store + "writeBufferSizeMB", None) == before
