@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 from tidemark.functions.booster import BoostSettings, boost
-from tidemark.functions.forecaster import ForecastSettings, fit_predict
+from tidemark.functions import forecaster
+from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_each, fit_pair, fit_predict
 
 
 def test_booster_stump_matches_exhaustive_search():
@@ -69,3 +70,23 @@ def test_batched_rates_equal_single_runs():
     for i, eta in enumerate(etas):
         single = boost(x[:60], y[:60], x[60:], replace(s, eta=eta), [5, 40])
         assert np.allclose(many[5][i], single[5]) and np.allclose(many[40][i], single[40])
+
+
+def test_fits_of_one_series_share_their_columns(monkeypatch):
+    rng = np.random.default_rng(2)
+    days = np.arange(0, 7 * 90, 7) + 16000
+    y, ahead = rng.gamma(2.0, 50.0, 90), days[-1] + np.arange(7, 42, 7)
+    every = [ForecastSettings(changepoint_scale=c, noise_scale=n) for c in (0.05, 0.5) for n in (0.05, 0.1, 0.2)]
+    every.append(ForecastSettings(yearly_order=4))
+    for s, got in zip(every, fit_each(days, y, ahead, every), strict=True):
+        alone = fit_predict(days, y, ahead, s)
+        assert all(np.allclose(got[k], alone[k], rtol=1e-9, atol=1e-9) for k in alone)
+    wide = ForecastSettings(changepoint_scale=0.5, other_scales=(0.005, 0.05))
+    single, averaged = fit_pair(days, y, ahead, every[0], wide)
+    assert np.allclose(single["yhat"], fit_predict(days, y, ahead, every[0])["yhat"])
+    assert np.allclose(averaged["yhat"], fit_average(days, y, ahead, wide)["yhat"])
+
+    made, fourier = [], forecaster._fourier
+    monkeypatch.setattr(forecaster, "_fourier", lambda *a: made.append(1) or fourier(*a))
+    fit_pair(days, y, ahead, every[0], wide)
+    assert len(made) == 2  # the history's and the days ahead's

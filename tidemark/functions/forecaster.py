@@ -46,8 +46,21 @@ def fit_average(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     How freely the trend may bend is thus learned from each series. The
     interval holds both the noise and how far the fits lie apart.
     """
-    scales = (s.changepoint_scale, *s.other_scales)
-    fits = [fit_predict(hist_days, hist_y, out_days, replace(s, changepoint_scale=c)) for c in scales]
+    return _average(fit_each(hist_days, hist_y, out_days, _each_scale(s)), s)
+
+
+def fit_pair(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray, single: ForecastSettings,
+             averaged: ForecastSettings) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """``fit_predict`` under the one settings and ``fit_average`` under the others, sharing what they have in common."""
+    first, *others = fit_each(hist_days, hist_y, out_days, [single, *_each_scale(averaged)])
+    return first, _average(others, averaged)
+
+
+def _each_scale(s: ForecastSettings) -> list[ForecastSettings]:
+    return [replace(s, changepoint_scale=c) for c in (s.changepoint_scale, *s.other_scales)]
+
+
+def _average(fits: list[dict[str, np.ndarray]], s: ForecastSettings) -> dict[str, np.ndarray]:
     evidence = np.array([f["evidence"] for f in fits])
     weights = np.exp(evidence - evidence.max())
     weights /= weights.sum()
@@ -88,61 +101,70 @@ def fit_predict(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     Days are integer day numbers. A series with fewer than two points gets
     its mean (zero if empty) everywhere, with no seasonality.
     """
-    n = len(hist_y)
-    m = len(out_days)
+    return fit_each(hist_days, hist_y, out_days, [s])[0]
+
+
+def fit_each(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray, every: Sequence[ForecastSettings]) -> list[dict[str, np.ndarray]]:
+    """``fit_predict`` under each of the settings.
+
+    Settings of the same shape differ only in their priors: they share the
+    columns of the regression, and all their equations are solved in one call.
+    """
+    n, m = len(hist_y), len(out_days)
     if n < 2:
-        level = float(np.mean(hist_y)) if n else 0.0
-        flat = np.full(m, level)
-        return {"yhat": flat, "yhat_lower": flat.copy(), "yhat_upper": flat.copy(), "trend": flat.copy(), "yearly": np.zeros(m), "evidence": 0.0, "total_variance": 0.0}
+        flat = np.full(m, float(np.mean(hist_y)) if n else 0.0)
+        return [{"yhat": flat.copy(), "yhat_lower": flat.copy(), "yhat_upper": flat.copy(), "trend": flat.copy(), "yearly": np.zeros(m),
+                 "evidence": 0.0, "total_variance": 0.0} for _ in every]
     order = np.argsort(hist_days)
     hd, hy = hist_days[order].astype(float), hist_y[order].astype(float)
+    shapes: dict[tuple, list[int]] = {}
+    for i, s in enumerate(every):
+        shapes.setdefault((s.changepoints, s.changepoint_range, s.yearly_order), []).append(i)
+    found = {}
+    for alike in shapes.values():
+        found |= zip(alike, _fit_alike(hd, hy, out_days.astype(float), [every[i] for i in alike]))
+    return [found[i] for i in range(len(every))]
+
+
+def _fit_alike(hd: np.ndarray, hy: np.ndarray, od: np.ndarray, every: list[ForecastSettings]) -> list[dict[str, np.ndarray]]:
+    """The fits of two or more points in order of time under settings that differ only in their scales."""
+    n, m, shape = len(hy), len(od), every[0]
     t0, span = hd[0], max(hd[-1] - hd[0], 1.0)
     scale = max(float(np.max(np.abs(hy))), 1e-9)
     y = hy / scale
-
-    def t_of(days):
-        return (days.astype(float) - t0) / span
-
-    k = min(s.changepoints, max(0, int(np.floor(s.changepoint_range * n)) - 1))
-    th = t_of(hd)
-    cps = np.quantile(th[: max(1, int(np.floor(s.changepoint_range * n)))], np.linspace(0, 1, k + 2)[1:-1]) if k > 0 else np.empty(0)
-
-    def design(days):
-        t = t_of(days)
-        trend_cols = [np.ones_like(t), t] + [np.maximum(t - c, 0.0) for c in cps]
-        return np.column_stack(trend_cols), _fourier(days.astype(float), s.yearly_order)
-
-    tr_h, se_h = design(hd)
-    x = np.hstack([tr_h, se_h])
-    noise = s.noise_scale**2
-    pen = np.concatenate(
-        [
-            [1e-8, noise / 25.0],
-            np.full(len(cps), noise / s.changepoint_scale**2),
-            np.full(se_h.shape[1], noise / s.seasonality_scale**2),
-        ]
-    )
-    precision = x.T @ x + np.diag(pen)
-    beta = np.linalg.solve(precision, x.T @ y)
+    th, to = (hd - t0) / span, (od - t0) / span
+    early = int(np.floor(shape.changepoint_range * n))
+    k = min(shape.changepoints, max(0, early - 1))
+    # evenly spaced quantiles of the early times, which are in order
+    cps = np.interp(np.linspace(0, early - 1, k + 2)[1:-1], np.arange(early), th[:early]) if k > 0 else np.empty(0)
+
+    def design(t, days):
+        return np.column_stack([np.ones_like(t), t, np.maximum(t[:, None] - cps, 0.0), _fourier(days, shape.yearly_order)])
+
+    x, xo, nt = design(th, hd), design(to, od), 2 + len(cps)
+    noise = np.array([s.noise_scale**2 for s in every])
+    pen = np.empty((len(every), x.shape[1]))
+    pen[:, 0], pen[:, 1] = 1e-8, noise / 25.0
+    pen[:, 2:nt] = (noise / np.array([s.changepoint_scale**2 for s in every]))[:, None]
+    pen[:, nt:] = (noise / np.array([s.seasonality_scale**2 for s in every]))[:, None]
+    precision = x.T @ x + pen[:, :, None] * np.eye(x.shape[1])
+    xy, summed = x.T @ y, xo.sum(axis=0)
+    solved = np.linalg.solve(precision, np.column_stack([xy, summed]))
+    beta = solved[:, :, 0]
     # log probability of y under the prior, but for a constant
-    evidence = -0.5 * ((y @ y - (x.T @ y) @ beta) / noise + n * np.log(noise) + np.linalg.slogdet(precision)[1] - np.log(pen).sum())
-    resid = y - x @ beta
-    sigma = float(np.sqrt(np.sum(resid**2) / max(n - 1, 1)))
-    tr_o, se_o = design(out_days)
-    nt = tr_o.shape[1]
-    summed = np.concatenate([tr_o.sum(axis=0), se_o.sum(axis=0)])
-    total_variance = noise * (m + summed @ np.linalg.solve(precision, summed))
-    trend = tr_o @ beta[:nt]
-    yearly = se_o @ beta[nt:]
+    evidence = -0.5 * ((y @ y - beta @ xy) / noise + n * np.log(noise) + np.linalg.slogdet(precision)[1] - np.log(pen).sum(axis=1))
+    sigma = np.sqrt(np.sum((y - beta @ x.T) ** 2, axis=1) / max(n - 1, 1))
+    total_variance = noise * (m + solved[:, :, 1] @ summed)
+    trend, yearly = beta[:, :nt] @ xo[:, :nt].T, beta[:, nt:] @ xo[:, nt:].T
     yhat = trend + yearly
-    ahead = np.maximum(t_of(out_days) - 1.0, 0.0)
-    half = s.interval_z * sigma * np.sqrt(1.0 + ahead * span / 7.0 / max(n, 1))
-    return {
-        "yhat": yhat * scale,
-        "yhat_lower": (yhat - half) * scale,
-        "yhat_upper": (yhat + half) * scale,
-        "trend": trend * scale,
-        "yearly": yearly * scale,
-        "evidence": float(evidence),
-        "total_variance": float(total_variance) * scale**2,
-    }
+    widening = np.sqrt(1.0 + np.maximum(to - 1.0, 0.0) * span / 7.0 / max(n, 1))
+    half = np.array([s.interval_z for s in every])[:, None] * sigma[:, None] * widening
+    return [{
+        "yhat": yhat[i] * scale,
+        "yhat_lower": (yhat[i] - half[i]) * scale,
+        "yhat_upper": (yhat[i] + half[i]) * scale,
+        "trend": trend[i] * scale,
+        "yearly": yearly[i] * scale,
+        "evidence": float(evidence[i]),
+        "total_variance": float(total_variance[i]) * scale**2,
+    } for i in range(len(every))]

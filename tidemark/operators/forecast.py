@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.booster import BoostSettings, boost_many
-from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_predict, total_range
+from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_pair, total_range
 from tidemark.session import ship_package
 
 KEY = "Product_Key"
@@ -41,8 +41,7 @@ def _baseline_group(pdf: pd.DataFrame) -> pd.DataFrame:
     hist = pdf[(~pdf["is_future"]) & pdf["Sales"].notna()]
     hd, hy = _days(hist["ds"]), hist["Sales"].to_numpy(dtype=float)
     od = _days(pdf["ds"])
-    first = fit_predict(hd, hy, od, FIRST_FIT)
-    second = fit_average(hd, hy, od, SECOND_FIT)
+    first, second = fit_pair(hd, hy, od, FIRST_FIT, SECOND_FIT)
     return pd.DataFrame(
         {
             KEY: pdf[KEY].to_numpy(),
@@ -91,13 +90,13 @@ def backtest(sales: DataFrame, cutoffs: Sequence[int], weeks: int) -> DataFrame:
             past = (dates < cutoff) & ~np.isnan(known)
             ahead = (dates >= cutoff) & (dates < cutoff + weeks)
             if past.any() and ahead.any():
-                first, second = (fit(days[past], known[past], days[ahead], s)["yhat"]
-                                 for fit, s in ((fit_predict, FIRST_FIT), (fit_average, SECOND_FIT)))
-                rows = pdf[ahead]
-                found.append(pd.DataFrame({
-                    KEY: rows[KEY], "cutoff": cutoff, "Date": rows["Date"], "lead": rows["Date"] - cutoff + 1, "Sales": rows["Sales"],
-                    "yhat_final": np.maximum((FIRST_WEIGHT * first + SECOND_WEIGHT * second) * SCALE, 0.0)}))
-        return pd.concat(found) if found else pd.DataFrame(columns=[KEY, "cutoff", "Date", "lead", "Sales", "yhat_final"])
+                first, second = (fit["yhat"] for fit in fit_pair(days[past], known[past], days[ahead], FIRST_FIT, SECOND_FIT))
+                yhat = np.maximum((FIRST_WEIGHT * first + SECOND_WEIGHT * second) * SCALE, 0.0)
+                found.append((np.flatnonzero(ahead), np.full(len(yhat), cutoff), yhat))
+        # one table for all cutoffs: making one for each takes as long as the fits
+        at, cutoff, yhat = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, int), np.empty(0, int), np.empty(0))
+        return pd.DataFrame({KEY: pdf[KEY].to_numpy()[at], "cutoff": cutoff, "Date": dates[at], "lead": dates[at] - cutoff + 1,
+                             "Sales": pdf["Sales"].to_numpy()[at], "yhat_final": yhat})
 
     parts = max(1, sales.sparkSession.sparkContext.defaultParallelism * 4)
     return sales.select(KEY, "Date", "ds", "Sales").repartition(parts, KEY).groupBy(KEY).applyInPandas(run, BACKTEST_SCHEMA)
