@@ -6,7 +6,7 @@ import numpy as np
 
 from tidemark.functions.booster import BoostSettings, boost
 from tidemark.functions import forecaster
-from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_each, fit_pair, fit_predict
+from tidemark.functions.forecaster import ForecastSettings, fit_average, fit_each, fit_pair, fit_predict, total_range
 
 
 def test_booster_stump_matches_exhaustive_search():
@@ -90,3 +90,5 @@ def test_fits_of_one_series_share_their_columns(monkeypatch):
     monkeypatch.setattr(forecaster, "_fourier", lambda *a: made.append(1) or fourier(*a))
     fit_pair(days, y, ahead, every[0], wide)
     assert len(made) == 2  # the history's and the days ahead's
+    total_range(days, y, ahead, every[:6], (0.1, 0.9))
+    assert len(made) == 4

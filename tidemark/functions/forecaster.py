@@ -77,17 +77,18 @@ def total_range(hist_days: np.ndarray, hist_y: np.ndarray, out_days: np.ndarray,
     The fits under all settings are averaged, each weighted by how probable it
     makes the history. Quantiles come from the mixture of their distributions.
     """
-    fits = [fit_predict(hist_days, hist_y, out_days, s) for s in every]
+    fits = fit_each(hist_days, hist_y, out_days, every)
     evidence = np.array([f["evidence"] for f in fits])
     weights = np.exp(evidence - evidence.max())
     weights /= weights.sum()
     parts = [(w, NormalDist(float(f["yhat"].sum()), max(f["total_variance"], 1e-12) ** 0.5)) for w, f in zip(weights, fits)]
+    # a weight below the rounding of the sum of all cannot change a quantile
+    heard = [(w, d) for w, d in parts if w > 1e-18]
 
     def quantile(share: float) -> float:
-        low, high = (pick(d.inv_cdf(share) for _, d in parts) for pick in (min, max))
-        for _ in range(60):
-            middle = (low + high) / 2
-            low, high = (middle, high) if sum(w * d.cdf(middle) for w, d in parts) < share else (low, middle)
+        low, high = (pick(d.inv_cdf(share) for _, d in heard) for pick in (min, max))
+        while low < (middle := (low + high) / 2) < high:
+            low, high = (middle, high) if sum(w * d.cdf(middle) for w, d in heard) < share else (low, middle)
         return max(high, 0.0)
 
     return max(sum(w * d.mean for w, d in parts), 0.0), [quantile(q) for q in shares]
