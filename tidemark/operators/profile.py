@@ -322,13 +322,14 @@ def value_drift(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> Da
     counts = both.groupBy("column_name", "value").agg(F.count_if(F.col("side") == 0).alias("a"), F.count_if(F.col("side") == 1).alias("b"))
     totals = counts.groupBy("column_name").agg(F.sum("a").alias("rows_a"), F.sum("b").alias("rows_b"))
     shares = counts.join(F.broadcast(totals), "column_name").select(  # one row for each column
-        "column_name", "value", "a", *[F.coalesce(F.try_divide(x, f"rows_{x}"), F.lit(0.0)).alias(f"share_{x}") for x in ("a", "b")])
+        "*", *[F.coalesce(F.try_divide(x, f"rows_{x}"), F.lit(0.0)).alias(f"share_{x}") for x in ("a", "b")])
     missing = F.col("value").isNull()
 
-    def total(rows: Column, share: Column) -> Column:
-        return F.sum(F.when(rows, share).otherwise(0.0))
+    def total(rows: Column, side: str) -> Column:
+        # whole rows are added up, so the share does not depend on their order
+        return F.coalesce(F.try_divide(F.sum(F.when(rows, F.col(side)).otherwise(0)), F.max(f"rows_{side}")), F.lit(0.0))
 
     return shares.groupBy("column_name").agg(
-        total(missing, F.col("share_a")).alias("train_null_share"), total(missing, F.col("share_b")).alias("test_null_share"),
-        total(~missing & (F.col("a") == 0), F.col("share_b")).alias("unseen_share"),
+        total(missing, "a").alias("train_null_share"), total(missing, "b").alias("test_null_share"),
+        total(~missing & (F.col("a") == 0), "b").alias("unseen_share"),
         (F.sum(F.abs(F.col("share_a") - F.col("share_b"))) / 2).alias("distance"))

@@ -64,10 +64,10 @@ def train_test_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _drift_sql(pair: str, train: str, test: str, column: str) -> str:
     return f"""SELECT '{pair}' AS pair, '{column}' AS column_name,
-       coalesce(sum(p) FILTER (WHERE v IS NULL), 0)::DOUBLE AS train_null_share,
-       coalesce(sum(q) FILTER (WHERE v IS NULL), 0)::DOUBLE AS test_null_share,
-       coalesce(sum(q) FILTER (WHERE v IS NOT NULL AND p = 0), 0)::DOUBLE AS unseen_share, sum(abs(p - q)) / 2 AS distance
-FROM (SELECT v, sum(a) / sum(sum(a)) OVER () AS p, sum(b) / sum(sum(b)) OVER () AS q
+       coalesce(sum(a) FILTER (WHERE v IS NULL) / sum(a), 0)::DOUBLE AS train_null_share,
+       coalesce(sum(b) FILTER (WHERE v IS NULL) / sum(b), 0)::DOUBLE AS test_null_share,
+       coalesce(sum(b) FILTER (WHERE v IS NOT NULL AND a = 0) / sum(b), 0)::DOUBLE AS unseen_share, sum(abs(p - q)) / 2 AS distance
+FROM (SELECT v, sum(a) AS a, sum(b) AS b, sum(a) / sum(sum(a)) OVER () AS p, sum(b) / sum(sum(b)) OVER () AS q
       FROM (SELECT {column} AS v, 1 AS a, 0 AS b FROM (SELECT DISTINCT * FROM {train})
             UNION ALL SELECT {column}, 0, 1 FROM (SELECT DISTINCT * FROM {test})) GROUP BY v)"""
 
