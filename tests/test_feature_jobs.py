@@ -161,3 +161,16 @@ def test_the_click_model_ranks_its_training_sends(spark, sf0001, monkeypatch):
     assert train_auc >= 0.7
     scores = spark.createDataFrame([(1, 0.6), (2, 0.7), (3, 0.7), (4, None)], "round int, test_auc_mean double")
     assert response.best_round(scores) == 2
+
+
+def test_features_of_sends_need_no_shuffle_of_all_sends(spark, sf0001, monkeypatch):
+    monkeypatch.setitem(response.OPEN_GBT, "maxIter", 2)
+    t = response.response_tables(spark, sf0001)
+    scores = response.open_scores(t)[0]
+    assert "hashpartitioning" not in scores._jdf.queryExecution().executedPlan().toString()
+    # one vector of campaign features gives the same features as single columns
+    names = response.open_feature_names(t)
+    rows = t.timed.where("split = 'train'").select("id", "campaign_id", *[c for c in names if c in t.timed.columns]).limit(50).checkpoint()
+    got = {r.id: r.features.toArray() for r in response.with_features(rows, t, names, 1).collect()}
+    plain = mdl.numeric_features(response.with_channel(response.with_campaign(rows, t), t.channel, 1), names)
+    assert len(got) == 50 and all((got[r.id] == [r[c] for c in names]).all() for r in plain.collect())
