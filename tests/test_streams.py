@@ -110,3 +110,13 @@ def test_state_memory_is_bounded_for_each_partition_by_itself(spark):
         assert spark.conf.get(store + "boundedMemoryUsage", "false") == "false"
         assert int(spark.conf.get(store + "writeBufferSizeMB")) * int(spark.conf.get(store + "maxWriteBufferNumber")) <= 16
     assert spark.conf.get(store + "writeBufferSizeMB", None) == before
+
+
+def test_user_rates_keep_only_seen_ids_and_count_a_replayed_batch_once(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="work-")
+    stream = jobs.stream_table(spark, sf0001, "email_sends", jobs.SEND_STREAM_SCHEMA)
+    jobs.run_to_end(jobs.start_user_rates(spark, stream, f"{work}/table", f"{work}/progress"))
+    assert os.listdir(f"{work}/progress/state") == ["0"]
+    spark.read.parquet(f"{work}/table").write.parquet(f"{work}/again")  # what a replay would append
+    spark.read.parquet(f"{work}/again").write.mode("append").parquet(f"{work}/table")
+    assert_same(jobs.read_user_rates(spark, f"{work}/table"), duck(sf0001), send_plans.USER_FUNNEL_RATES_SQL)

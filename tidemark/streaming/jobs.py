@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.sends import funnel_rates
+from tidemark.operators.sends import funnel_aggregates, funnel_rates
 from tidemark.sources.tables import EMAIL_SENDS, WEEKLY_SALES
 
 
@@ -131,25 +131,24 @@ COUNT_COLUMNS = ["user_id", "sends", "opens", "clicks"]
 def start_user_rates(spark: SparkSession, sends: DataFrame, output: str, checkpoint: str):
     """Maintain per-user send, open and click counts over distinct sends.
 
-    The counts are a streaming aggregate in update mode: each batch emits the
-    users whose counts changed, appended to a change log of counts.
+    Only the seen send ids are kept as state. Each batch appends what its new
+    sends add to the counts of their users, tagged with the batch id.
     """
-    counts = dedup_sends_stream(sends).groupBy("user_id").agg(
-        F.count("is_open").alias("sends"),
-        F.coalesce(F.sum("is_open"), F.lit(0)).cast("bigint").alias("opens"),
-        F.coalesce(F.sum("is_click"), F.lit(0)).cast("bigint").alias("clicks"),
-    )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_append_changes(output, COUNT_COLUMNS))
-    )
-    return start(writer, spark)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        added = batch.groupBy("user_id").agg(*funnel_aggregates()).select(*COUNT_COLUMNS)
+        added.withColumn(BATCH, F.lit(batch_id)).write.mode("append").parquet(output)
+
+    new = dedup_sends_stream(sends.select("id", "user_id", "is_open", "is_click"))
+    return start(new.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(append), spark)
 
 
 def read_user_rates(spark: SparkSession, output: str) -> DataFrame:
-    """The maintained counts with their open, click and click-among-opens rates."""
-    return funnel_rates(read_latest(spark, output, ["user_id"], COUNT_COLUMNS))
+    """The maintained counts with their open, click and click-among-opens rates.
+
+    A batch that was replayed after a failure has appended the same rows again; they count once.
+    """
+    added = spark.read.parquet(output).distinct()
+    return funnel_rates(added.groupBy("user_id").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS if c != "user_id"]))
 
 
 def read_weekly_totals(spark: SparkSession, output: str) -> DataFrame:
